@@ -500,13 +500,13 @@ def message_intent_pairs(messages: DataFrame, intents: DataFrame) -> DataFrame:
     template = F.coalesce(F.col("TEMPLATE").isin(*CONTACT_TEMPLATES) & (F.col("ULTIMO_ESTADO_MSJ") == "read"), F.lit(False))
     open_ = (~template & F.col("ULTIMO_ESTADO_MSJ").isNotNull() & ~F.col("ULTIMO_ESTADO_MSJ").isin("read", "failed")
              & F.col("UPDATED_AT").isNotNull())
-    msgs = msgs.withColumn("template", template).withColumn("open", F.coalesce(open_, F.lit(False)))
+    msgs = msgs.withColumn("__open", F.coalesce(open_, F.lit(False))).withColumn("__tpl", template)
 
-    m_counts = msgs.groupBy("CEDULA").agg(F.count("*").alias("m_all"), F.count_if("template").alias("m_tpl"))
+    m_counts = msgs.groupBy("CEDULA").agg(F.count("*").alias("m_all"), F.count_if("__tpl").alias("m_tpl"))
     i_counts = ints.groupBy("CEDULA").agg(F.count("*").alias("i_all"), F.count_if("balance").alias("i_bal"))
     # Open messages: pairs with non-balance intents no later than the update time.
     early = count_events_up_to(
-        points=msgs.where("open").select("CEDULA", F.col("UPDATED_AT").alias("at")),
+        points=msgs.where("__open").select("CEDULA", F.col("UPDATED_AT").alias("at")),
         events=ints.where(~F.col("balance")).select("CEDULA", "at"),
         key="CEDULA", ts="at",
     ).groupBy("CEDULA").agg(F.sum("events_up_to").alias("p_open"))
