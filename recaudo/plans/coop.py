@@ -280,6 +280,10 @@ def contact_payloads(contacts: DataFrame) -> DataFrame:
     return contacts.select("CELULAR", F.to_json(F.struct(*contacts.columns)).alias("payload"))
 
 
+def contact_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    return contact_payloads(contact_list_job(spark, root))
+
+
 def write_payloads(payloads: DataFrame, path: str) -> None:
     """Write the payload lines as UTF-8 text files for the messaging service."""
     payloads.select("payload").write.mode("errorifexists").text(path)
