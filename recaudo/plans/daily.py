@@ -18,7 +18,7 @@ from recaudo.session import work_dir
 from recaudo.sources.serving import reload_table
 from recaudo.sources.tables import load
 
-BANK_SERVING_SCHEMA = StructType.fromDDL(
+BANK_SERVING_DDL = (
     "NOMBRE_COMPLETO string, CEDULA string, DIRECCION string, CELULAR string, CORREO string, CRD string, "
     "VALOR_TOTAL_DEUDA decimal(18,2), SALDO_CAPITAL decimal(18,2), PAGO_MINIMO decimal(18,2), "
     "VALOR_NO_CUBIERTO decimal(18,2), DIAS_MORA bigint, TARJETA string, MARCA string, CALIFICACION string, "
@@ -64,7 +64,7 @@ def append_bank_ledger(spark: SparkSession, ledger_path: str, portfolio_df: Data
 def bank_serving_reload(spark: SparkSession, current: DataFrame, root: str,
                         table: str = BANK_SERVING_TABLE) -> DataFrame:
     """Publish the bank current table: the serving table's rows become exactly ``current``."""
-    return reload_table(spark, current, table, BANK_SERVING_SCHEMA, root)
+    return reload_table(spark, current, table, StructType.fromDDL(BANK_SERVING_DDL), root)
 
 
 def serving_reload_job(spark: SparkSession, root: str) -> DataFrame:
