@@ -615,3 +615,37 @@ def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
     port = portfolio(col, agr, spark)
     cur = current_table(scd2_backfill(snapshot_rows(port), "CEDULA", "TIME_STAMP"), port)
     return quality_checks(col, agr, port, cur)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some jobs return, over the landing tables as views.
+# Tests run them on an independent SQL engine and compare the rows.
+
+INTENT_VOLUME_SQL = """
+SELECT CREATED_AT AS fecha, INTENT AS tipo_interaccion, COUNT(*) AS total_intenciones,
+       CASE WHEN hour(CREATED_AT) BETWEEN 0 AND 5 THEN 'Madrugada'
+            WHEN hour(CREATED_AT) BETWEEN 6 AND 11 THEN 'Mañana'
+            WHEN hour(CREATED_AT) BETWEEN 12 AND 17 THEN 'Tarde'
+            ELSE 'Noche' END AS periodo_dia
+FROM bank_intents
+WHERE CREATED_AT IS NOT NULL
+GROUP BY CREATED_AT, INTENT
+"""
+
+INTENT_TRANSITIONS_SQL = """
+WITH ordered AS (
+  SELECT INTENT AS intent_actual,
+         LAG(INTENT) OVER (PARTITION BY CEDULA
+                           ORDER BY CREATED_AT ASC NULLS FIRST, INTENT ASC NULLS FIRST) AS intent_anterior
+  FROM bank_intents)
+SELECT intent_anterior, intent_actual, COUNT(*) AS cantidad
+FROM ordered
+WHERE intent_anterior IS NOT NULL
+GROUP BY intent_anterior, intent_actual
+"""
+
+INTENTS_TYPED_SQL = """
+SELECT CEDULA, INTENT, CREATED_AT, CAST(hour(CREATED_AT) AS BIGINT) AS HOUR,
+       CAST(minute(CREATED_AT) AS BIGINT) AS MINUTE
+FROM bank_intents
+"""

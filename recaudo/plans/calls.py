@@ -427,3 +427,40 @@ def quality_checks(timeline_df: DataFrame, mart: DataFrame) -> DataFrame:
 
 def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
     return quality_checks(timeline_job(spark, root), mart_upsert_job(spark, root))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some jobs return, over the landing tables as views.
+# Tests run them on an independent SQL engine (session time zone UTC) and compare the rows.
+
+CAMPAIGN_FILE_PICK_SQL = """
+WITH files AS (
+  SELECT source_file, MAX(file_modified) AS file_modified, COUNT(*) AS row_count,
+         TRY_CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS report_day,
+         CASE WHEN contains(lower(source_file), ' alt') OR contains(lower(source_file), '_alt')
+                OR contains(lower(source_file), '-alt') OR contains(lower(source_file), 'alt.')
+              THEN 'alt' ELSE 'base' END AS variant
+  FROM call_campaigns GROUP BY source_file),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY report_day, variant
+                               ORDER BY file_modified DESC NULLS LAST, source_file DESC) AS rn
+  FROM files)
+SELECT report_day, variant, source_file, file_modified, row_count FROM ranked WHERE rn = 1
+"""
+
+DURATION_PARSE_SQL = """
+SELECT uniqueid, duration_wait, duration,
+       CASE WHEN regexp_full_match(duration_wait, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+             AND CAST(split_part(duration_wait, ':', 1) AS BIGINT) < 24
+             AND CAST(split_part(duration_wait, ':', 2) AS BIGINT) < 60
+             AND CAST(split_part(duration_wait, ':', 3) AS BIGINT) < 60
+            THEN CAST(split_part(duration_wait, ':', 1) AS BIGINT) * 3600
+               + CAST(split_part(duration_wait, ':', 2) AS BIGINT) * 60
+               + CAST(split_part(duration_wait, ':', 3) AS BIGINT) END AS wait_seconds,
+       CASE WHEN regexp_full_match(duration, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+            THEN CAST(split_part(duration, ':', 1) AS BIGINT) * 3600
+               + CAST(split_part(duration, ':', 2) AS BIGINT) * 60
+               + CAST(split_part(duration, ':', 3) AS BIGINT)
+            ELSE 0 END AS talk_seconds
+FROM call_detail
+"""

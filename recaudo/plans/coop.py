@@ -588,3 +588,44 @@ def active_clients_approx(intents: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def active_clients_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return active_clients_approx(load(spark, root, "coop_intents"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some jobs return, over the landing tables as views.
+# Tests run them on an independent SQL engine (session time zone UTC) and compare the rows.
+
+KEYS_SQL = """
+SELECT DISTINCT trim(CEDULA) AS CEDULA, trim(TARJETA_DIG) AS TARJETA_DIG
+FROM coop_daily_feed
+WHERE CEDULA IS NOT NULL AND TARJETA_DIG IS NOT NULL
+"""
+
+CHAT_DAYS_SQL = """
+SELECT id_cliente, CAST(created_at AS DATE) AS fecha_interaccion,
+       MIN(created_at) AS primera_interaccion, MAX(created_at) AS ultima_interaccion,
+       CAST(floor((epoch_us(MAX(created_at)) - epoch_us(MIN(created_at))) / 60000000.0) AS BIGINT) AS duracion_min,
+       COUNT(*) AS mensajes_en_el_dia
+FROM coop_intents
+WHERE id_cliente IS NOT NULL
+GROUP BY id_cliente, CAST(created_at AS DATE)
+"""
+
+MESSAGE_DAYS_SQL = """
+WITH m AS (
+  SELECT cedula || '-' || tarjeta_dig AS id_cliente, CAST("timestamp" AS DATE) AS fecha_mensaje, *
+  FROM message_tracking
+  WHERE cedula IS NOT NULL AND tarjeta_dig IS NOT NULL),
+agg AS (
+  SELECT id_cliente, fecha_mensaje, MIN("timestamp") AS primer_envio_ts, COUNT(*) AS mensajes_enviados_en_el_dia,
+         COUNT(*) FILTER (WHERE lower(status) IN ('sent', 'delivered', 'read')) AS mensajes_validos_en_el_dia
+  FROM m GROUP BY id_cliente, fecha_mensaje),
+last AS (
+  SELECT id_cliente, fecha_mensaje, templatename, category, status, message,
+         ROW_NUMBER() OVER (PARTITION BY id_cliente, fecha_mensaje
+                            ORDER BY "timestamp" DESC, templatename DESC NULLS LAST, category DESC NULLS LAST,
+                                     status DESC NULLS LAST, message DESC NULLS LAST) AS rn
+  FROM m)
+SELECT a.id_cliente, a.fecha_mensaje, a.primer_envio_ts, a.mensajes_enviados_en_el_dia,
+       a.mensajes_validos_en_el_dia, l.templatename, l.category, l.status, l.message
+FROM agg a JOIN last l ON a.id_cliente = l.id_cliente AND a.fecha_mensaje = l.fecha_mensaje AND l.rn = 1
+"""
