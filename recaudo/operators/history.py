@@ -35,7 +35,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], add_
     """
     if target is None:
         return batch
-    kept = target.join(batch.select(*keys).distinct(), list(keys), "left_anti")
+    kept = target.join(batch.select(*keys).distinct(), list(keys), "left_anti").select(*target.columns)
     if add_new_columns:
         return kept.unionByName(batch, allowMissingColumns=True)
     return kept.unionByName(batch.select(*target.columns))
