@@ -23,6 +23,7 @@ from recaudo.operators import quality as Q
 from recaudo.operators.history import scd2_backfill
 from recaudo.operators.rows import greatest_first, top_per_key
 from recaudo.operators.skew import count_events_up_to, lag_within_key_by_day
+from recaudo.session import stored
 from recaudo.sources.tables import load
 
 AMOUNTS = ["VALOR_TOTAL_DEUDA", "SALDO_CAPITAL", "PAGO_MINIMO", "VALOR_NO_CUBIERTO"]
@@ -588,7 +589,9 @@ def current_table(history: DataFrame, portfolio_df: DataFrame) -> DataFrame:
 
 
 def current_job(spark: SparkSession, root: str) -> DataFrame:
-    return current_table(snapshot_job(spark, root), portfolio_job(spark, root))
+    port = stored(portfolio_job(spark, root))
+    history = scd2_backfill(snapshot_rows(port), "CEDULA", "TIME_STAMP").select(*PORTFOLIO_COLUMNS, "valid_from", "valid_to")
+    return current_table(history, port)
 
 
 # ----------------------------------------------------------------------------- quality
@@ -612,12 +615,12 @@ def quality_checks(collections: DataFrame, agreements: DataFrame, portfolio_df:
 def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
     col = collections_clean_job(spark, root)
     agr = agreements_clean_job(spark, root)
-    port = portfolio(col, agr, spark)
+    port = stored(portfolio(col, agr, spark))
     cur = current_table(scd2_backfill(snapshot_rows(port), "CEDULA", "TIME_STAMP"), port)
     return quality_checks(col, agr, port, cur)
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- result SQL
 # Plain SQL statements of what some jobs return, over the landing tables as views.
 # Tests run them on an independent SQL engine and compare the rows.
 

@@ -429,7 +429,7 @@ def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
     return quality_checks(timeline_job(spark, root), mart_upsert_job(spark, root))
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- result SQL
 # Plain SQL statements of what some jobs return, over the landing tables as views.
 # Tests run them on an independent SQL engine (session time zone UTC) and compare the rows.
 

@@ -17,6 +17,7 @@ from recaudo.functions.calendar import CALENDAR_END, CALENDAR_START, calendar_co
 from recaudo.operators import quality as Q
 from recaudo.operators.history import scd2_backfill
 from recaudo.operators.rows import greatest_first, top_per_key
+from recaudo.session import stored
 from recaudo.sources.tables import load
 
 MONEY_COLUMNS = [
@@ -227,7 +228,7 @@ def current(history: DataFrame, base_df: DataFrame) -> DataFrame:
 
 
 def current_job(spark: SparkSession, root: str) -> DataFrame:
-    b = base_job(spark, root)
+    b = stored(base_job(spark, root))
     return current(snapshot(b), b)
 
 
@@ -440,12 +441,9 @@ def payment_attribution(history: DataFrame, intents: DataFrame, messages: DataFr
     def credit(events: DataFrame, date_col: str, kind: str) -> DataFrame:
         p = pays.select(F.col("id_cliente").alias("__p"), "fecha_pago", "total_pagado_dia", "total_monto_comision_dia",
                         "ultimo_dias_mora_dia", "penultimo_dias_mora_dia", "ultimo_comision_dia")
-        cond = ((F.col("id_cliente") == F.col("__p"))
-                & F.col("fecha_pago").between(F.col(date_col), F.date_add(F.col(date_col), days)))
         j = events.select("id_cliente", F.col(date_col).alias("fecha_evento")).join(
             p, (F.col("id_cliente") == F.col("__p"))
             & F.col("fecha_pago").between(F.col("fecha_evento"), F.date_add(F.col("fecha_evento"), days)))
-        del cond
         last = F.max_by(F.struct("ultimo_comision_dia", "penultimo_dias_mora_dia"), F.col("fecha_pago"))
         g = j.groupBy("id_cliente", "fecha_evento").agg(
             F.min("fecha_pago").alias("fecha_primer_pago"), F.max("fecha_pago").alias("fecha_ultimo_pago"),
@@ -561,7 +559,7 @@ def quality_checks(base_df: DataFrame, cur: DataFrame, amounts: DataFrame, histo
 
 
 def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
-    b = base_job(spark, root)
+    b = stored(base_job(spark, root))
     h = snapshot(b)
     cur = current(h, b)
     return quality_checks(b, cur, amounts_due(cur), h)
@@ -590,7 +588,7 @@ def active_clients_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return active_clients_approx(load(spark, root, "coop_intents"))
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- result SQL
 # Plain SQL statements of what some jobs return, over the landing tables as views.
 # Tests run them on an independent SQL engine (session time zone UTC) and compare the rows.
 

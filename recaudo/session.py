@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -23,3 +23,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for stored tables")
     return f"{root.rstrip('/')}/recaudo/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, when the session names one.
+
+    A job that feeds one intermediate table into several branches (history and
+    current table both read the cleaned base) reads the stored copy instead of
+    recomputing the joins and cleaning per branch, and the cut lineage means a lost
+    executor costs only the tasks after the stored table. Without a checkpoint
+    folder the DataFrame is returned unchanged.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)

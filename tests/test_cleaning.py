@@ -67,6 +67,7 @@ def test_national_id_pad(spark):
 
 
 def test_name_parts(spark):
+    # Names made up for the test.
     df = spark.createDataFrame([("Ana María", "Pérez Gómez"), (" Luis", "De la Cruz"), ("Eva", "Paz"), (None, "Ruiz")],
                                "n string, a string")
     got = df.select(C.full_name("n", "a"), C.first_word("n"), C.first_surname("a")).collect()
