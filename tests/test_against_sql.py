@@ -18,6 +18,7 @@ CASES = [
     ("campaign file pick", calls.campaign_file_pick_job, calls.CAMPAIGN_FILE_PICK_SQL),
     ("call duration parse", calls.duration_parse_job, calls.DURATION_PARSE_SQL),
     ("money parse", feeds.money_parse_job, feeds.MONEY_PARSE_SQL),
+    ("date parse", feeds.date_parse_job, feeds.DATE_PARSE_SQL),
     ("label clean", feeds.label_clean_job, feeds.LABEL_CLEAN_SQL),
     ("days overdue", feeds.days_overdue_clean_job, feeds.DAYS_OVERDUE_SQL),
     ("national id pad", feeds.national_id_pad_job, feeds.NATIONAL_ID_PAD_SQL),
