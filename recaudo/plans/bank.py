@@ -652,3 +652,23 @@ SELECT CEDULA, INTENT, CREATED_AT, CAST(hour(CREATED_AT) AS BIGINT) AS HOUR,
        CAST(minute(CREATED_AT) AS BIGINT) AS MINUTE
 FROM bank_intents
 """
+
+_MONEY_SQL = ("COALESCE(TRY_CAST(round(COALESCE(TRY_CAST(trim({c}) AS DECIMAL(38,9)), "
+              "TRY_CAST(replace(trim({c}), ',', '.') AS DECIMAL(38,9))), 2) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)))")
+_DATE_SQL = "CAST(try_strptime(trim({c}), ['%Y-%m-%d', '%d/%m/%Y', '%m-%d-%Y', '%Y-%m-%d %H:%M:%S']) AS DATE)"
+_CLEAN_SQL_EXPR = {
+    "CEDULA": "CASE WHEN length(CEDULA) = 9 THEN '0' || CEDULA ELSE CEDULA END",
+    "CORREO": "'example@email.com'",
+    "DIRECCION": "CASE WHEN DIRECCION = 'null' THEN NULL ELSE DIRECCION END",
+    **{a: _MONEY_SQL.format(c=a) for a in AMOUNTS},
+    "DIAS_MORA": "CAST(DIAS_MORA AS BIGINT)", "FECHA_CORTE": "CAST(FECHA_CORTE AS BIGINT)",
+    "FECHA_PAGO": _DATE_SQL.format(c="FECHA_PAGO"), "EDAD": "CAST(EDAD AS BIGINT)",
+    "CAMPANIA": "MES_CAMPANIA", "TIME_STAMP": _DATE_SQL.format(c="TIME_STAMP"), "RESPOND": "CAST(2 AS INTEGER)",
+    "FECHA_PROCESO": _DATE_SQL.format(c="TIME_STAMP"),
+}
+COLLECTIONS_CLEAN_SQL = (
+    "WITH c AS (SELECT " + ", ".join(f"{_CLEAN_SQL_EXPR.get(n, n)} AS {n}" for n in CLEAN_COLUMNS)
+    + " FROM bank_collection_feed), r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY TIME_STAMP, CEDULA ORDER BY "
+    + "FECHA_CORTE DESC NULLS LAST, " + ", ".join(f"{n} DESC NULLS LAST" for n in CLEAN_COLUMNS)
+    + ") AS rn FROM c) SELECT " + ", ".join(CLEAN_COLUMNS) + " FROM r WHERE rn = 1"
+)

@@ -12,6 +12,7 @@ CASES = [
     ("bank intent volume", bank.intent_volume_job, bank.INTENT_VOLUME_SQL),
     ("bank intent transitions", bank.intent_transitions_job, bank.INTENT_TRANSITIONS_SQL),
     ("bank intents typed", bank.intents_typed_job, bank.INTENTS_TYPED_SQL),
+    ("bank collections clean", bank.collections_clean_job, bank.COLLECTIONS_CLEAN_SQL),
     ("coop keys", coop.keys_job, coop.KEYS_SQL),
     ("coop chat days", coop.chat_days_job, coop.CHAT_DAYS_SQL),
     ("coop message days", coop.message_days_job, coop.MESSAGE_DAYS_SQL),
