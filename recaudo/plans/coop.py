@@ -627,3 +627,39 @@ SELECT a.id_cliente, a.fecha_mensaje, a.primer_envio_ts, a.mensajes_enviados_en_
        a.mensajes_validos_en_el_dia, l.templatename, l.category, l.status, l.message
 FROM agg a JOIN last l ON a.id_cliente = l.id_cliente AND a.fecha_mensaje = l.fecha_mensaje AND l.rn = 1
 """
+
+_MONEY_SQL = ("COALESCE(TRY_CAST(round(COALESCE(TRY_CAST(trim({c}) AS DECIMAL(38,9)), "
+              "TRY_CAST(replace(trim({c}), ',', '.') AS DECIMAL(38,9))), 2) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)))")
+_DATE_SQL = "CAST(try_strptime(trim({c}), ['%Y-%m-%d', '%d/%m/%Y', '%m-%d-%Y', '%Y-%m-%d %H:%M:%S']) AS DATE)"
+_WHOLE_SQL = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+_INSTANT_SQL = ("CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:"
+                "[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?') THEN TRY_CAST(trim({c}) AS TIMESTAMPTZ) END")
+_BASE_SQL_EXPR = {
+    "UNIQUE_ID": "CAST(m.cedula AS VARCHAR) || '-' || d.TARJETA_DIG",
+    "CEDULA": "CAST(m.cedula AS VARCHAR)",
+    "CELULAR": "'57' || m.celular",
+    "NOMBRE_COMPLETO": "trim(m.nombre) || ' ' || trim(m.apellido)",
+    **{c: _MONEY_SQL.format(c=f"d.{c}") for c in MONEY_COLUMNS},
+    "DIAS_MORA": ("COALESCE(CASE WHEN TRY_CAST(round(TRY_CAST(trim(d.DIAS_MORA) AS DECIMAL(38,9)), 0) AS BIGINT) >= 0 "
+                  "THEN TRY_CAST(round(TRY_CAST(trim(d.DIAS_MORA) AS DECIMAL(38,9)), 0) AS BIGINT) END, 0)"),
+    "TARJETA": _WHOLE_SQL.format(c="d.TARJETA"),
+    "TARJETA_DIG": "m.tarjeta_dig",
+    "FECHA_CORTE": _DATE_SQL.format(c="d.FECHA_CORTE"),
+    "FECHA_PAGO": _DATE_SQL.format(c="d.FECHA_PAGO"),
+    "TIME_STAMP": _INSTANT_SQL.format(c="d.TIME_STAMP"),
+    "NOMBRE": "m.nombre", "APELLIDO": "m.apellido",
+    "EDAD": "CAST(floor(m.edad) AS BIGINT)", "CAMPANA": "CAST(floor(m.campana) AS BIGINT)",
+    "RESPOND": ("CAST(CASE WHEN " + _WHOLE_SQL.format(c="d.CAMPANIA") + " = 0 THEN 0 WHEN d.ESTADO_PRD = 'ACTIVO' "
+                "THEN 1 WHEN d.ESTADO_PRD = 'CASTIGADO' THEN 2 END AS INTEGER)"),
+    "POLITICA": "0", "SESION": "0", "AUX_SOLUCION": "0",
+    "SESSION_TIME": f"TIMESTAMPTZ '{SESSION_TIME}+00'",
+    "FECHA_PROCESO": "CAST(" + _INSTANT_SQL.format(c="d.TIME_STAMP") + " AS DATE)",
+}
+BASE_SQL = (
+    "WITH j AS (SELECT " + ", ".join(f"{_BASE_SQL_EXPR.get(n, 'd.' + n)} AS {n}" for n in BASE_COLUMNS)
+    + " FROM coop_daily_feed d JOIN coop_master m ON " + _WHOLE_SQL.format(c="d.CEDULA") + " = m.cedula AND "
+    + _WHOLE_SQL.format(c="d.TARJETA_DIG") + " = m.tarjeta_dig), r AS (SELECT *, ROW_NUMBER() OVER ("
+    + "PARTITION BY FECHA_PROCESO, CEDULA ORDER BY VALOR_TOTAL_DEUDA DESC NULLS LAST, "
+    + ", ".join(f"{n} DESC NULLS LAST" for n in BASE_COLUMNS) + ") AS rn FROM j) SELECT "
+    + ", ".join(BASE_COLUMNS) + " FROM r WHERE rn = 1"
+)

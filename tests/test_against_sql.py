@@ -14,6 +14,7 @@ CASES = [
     ("bank intents typed", bank.intents_typed_job, bank.INTENTS_TYPED_SQL),
     ("bank collections clean", bank.collections_clean_job, bank.COLLECTIONS_CLEAN_SQL),
     ("coop keys", coop.keys_job, coop.KEYS_SQL),
+    ("coop base", coop.base_job, coop.BASE_SQL),
     ("coop chat days", coop.chat_days_job, coop.CHAT_DAYS_SQL),
     ("coop message days", coop.message_days_job, coop.MESSAGE_DAYS_SQL),
     ("campaign file pick", calls.campaign_file_pick_job, calls.CAMPAIGN_FILE_PICK_SQL),
