@@ -663,3 +663,14 @@ BASE_SQL = (
     + ", ".join(f"{n} DESC NULLS LAST" for n in BASE_COLUMNS) + ") AS rn FROM j) SELECT "
     + ", ".join(BASE_COLUMNS) + " FROM r WHERE rn = 1"
 )
+
+SNAPSHOT_SQL = (
+    "WITH b AS (" + BASE_SQL + "), s AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY UNIQUE_ID, FECHA_PROCESO ORDER BY "
+    + "(RESPOND = 1) DESC NULLS LAST, TIME_STAMP DESC NULLS LAST, " + ", ".join(f"{n} DESC NULLS LAST" for n in BASE_COLUMNS)
+    + ") AS rn2 FROM b WHERE TIME_STAMP IS NOT NULL), z AS (SELECT "
+    + ", ".join("CAST(CASE WHEN CAMPANA = 0 THEN 0 ELSE RESPOND END AS INTEGER) AS RESPOND" if n == "RESPOND" else n
+                for n in BASE_COLUMNS)
+    + " FROM s WHERE rn2 = 1), d AS (SELECT *, LAG(TIME_STAMP) OVER (PARTITION BY UNIQUE_ID ORDER BY TIME_STAMP) AS prev"
+    + " FROM z) SELECT " + ", ".join(BASE_COLUMNS) + ", TIME_STAMP AS valid_from, LEAD(TIME_STAMP) OVER "
+    + "(PARTITION BY UNIQUE_ID ORDER BY TIME_STAMP) AS valid_to FROM d WHERE prev IS NULL OR TIME_STAMP > prev"
+)
