@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recaudo.sources.versions import latest_version, version_path
+
+__all__ = ["latest_version", "read_or_none", "run_available", "version_path"]
+
 
 def run_available(writer) -> None:
     """Start a configured ``DataStreamWriter`` on all available input and wait for it to finish."""
@@ -19,31 +23,5 @@ def run_available(writer) -> None:
         raise query.exception()
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Path of the newest complete ``v=NNNNNNNN`` folder under ``root`` (below ``before`` if given)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("v=")):
-            continue
-        n = int(name[2:])
-        if before is not None and n >= before:
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or n > best[0]:
-            best = (n, status.getPath().toString())
-    return best[1] if best else None
-
-
-def version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/v={batch_id:08d}"
-
-
 def read_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
