@@ -674,3 +674,27 @@ SNAPSHOT_SQL = (
     + " FROM z) SELECT " + ", ".join(BASE_COLUMNS) + ", TIME_STAMP AS valid_from, LEAD(TIME_STAMP) OVER "
     + "(PARTITION BY UNIQUE_ID ORDER BY TIME_STAMP) AS valid_to FROM d WHERE prev IS NULL OR TIME_STAMP > prev"
 )
+
+_AMOUNT_DUE_SQL = ("CAST(CASE WHEN upper(ESTADO_PRD) = 'CASTIGADO' THEN VL_MIN_PAGO "
+                   "ELSE PAGO_MINIMO + COALESCE(VR_HONORARIOS_PAGO_VALOR_TOTAL_DEUDA_1, 0) END AS DECIMAL(18,2))")
+_PAID_SQL = "CASE WHEN valor < 0 THEN p + abs(valor) ELSE greatest(p - valor, 0) END"
+INFERRED_PAYMENTS_SQL = (
+    "WITH h AS (" + SNAPSHOT_SQL + "), v AS (SELECT *, " + _AMOUNT_DUE_SQL + " AS valor FROM h), "
+    "w AS (SELECT *, LAG(valor) OVER win AS valor_previo, COALESCE(LAG(DIAS_MORA) OVER win, DIAS_MORA) AS dias_mora_previo, "
+    "ROW_NUMBER() OVER win = COUNT(*) OVER (PARTITION BY CEDULA, CAMPANA) AS is_last FROM v "
+    "WINDOW win AS (PARTITION BY CEDULA, CAMPANA ORDER BY TIME_STAMP, FECHA_PROCESO, UNIQUE_ID)), "
+    "c AS (SELECT *, COALESCE(valor_previo, 0) AS p, CASE WHEN upper(ESTADO_PRD) = 'CASTIGADO' THEN "
+    "CASE WHEN dias_mora_previo <= 365 THEN 0.15 ELSE 0.20 END WHEN dias_mora_previo BETWEEN 1 AND 60 THEN 0.03 "
+    "WHEN dias_mora_previo > 60 THEN 0.05 ELSE 0 END AS rate FROM w) "
+    "SELECT sha256(UNIQUE_ID || '|' || strftime(valid_from, '%Y-%m-%dT%H:%M:%S') || 'Z') AS ID, UNIQUE_ID, "
+    "CEDULA AS cedula, CAMPANA AS campana, TIME_STAMP AS time_stamp, FECHA_PROCESO AS fecha_proceso, "
+    "ESTADO_PRD AS estado_prd, DIAS_MORA AS dias_mora, dias_mora_previo, valor, valor_previo, "
+    "CAST(p - valor AS DECIMAL(18,2)) AS diferencia, CAST(" + _PAID_SQL + " AS DECIMAL(18,2)) AS monto_pago, "
+    "CAST(greatest(valor - p, 0) AS DECIMAL(18,2)) AS aumento_deuda, "
+    "CAST(CASE WHEN valor < 0 THEN abs(valor) END AS DECIMAL(18,2)) AS monto_excedente, "
+    "CASE WHEN valor < 0 AND p - valor > 0 THEN 'PAGO_EXCESIVO' WHEN is_last THEN 'ULTIMO_REGISTRO' "
+    "WHEN valor_previo IS NULL THEN 'PRIMER_REGISTRO' WHEN p - valor > 0 THEN 'PAGO_INFERIDO' "
+    "WHEN valor - p > 0 THEN 'AUMENTO_DEUDA' ELSE 'SIN_CAMBIO' END AS tipo_cambio, "
+    "CAST(rate AS DECIMAL(5,2)) AS comision, "
+    "CAST(CAST(" + _PAID_SQL + " AS DECIMAL(18,2)) * CAST(rate AS DECIMAL(5,2)) AS DECIMAL(18,4)) AS monto_comision FROM c"
+)
