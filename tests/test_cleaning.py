@@ -100,3 +100,13 @@ def test_key_column_fallbacks():
 def test_variant(spark):
     names = ["Campana ALT 2024-01-05.csv", "campana_alt.csv", "x-Alt-1.csv", "alternativa 2024.csv", "base.csv"]
     assert one_col(spark, names, calls.variant) == ["alt", "alt", "alt", "base", "base"]
+
+
+@pytest.mark.parametrize("days,payment,fee", [
+    (10, "500", "0.37"), (20, "300", "4.83"), (45, "1500", "5.18"), (45, "1500.01", "17.83"), (0, "500", "0.37"),
+    (10000, "1000", "90.70"), (None, "50", "0.37")])
+def test_fee_schedule(spark, days, payment, fee):
+    from recaudo.plans import bank
+    df = spark.createDataFrame([(days, Decimal(payment))], "d int, p decimal(18,2)")
+    got = df.select(bank.fee_columns(F.col("p"), F.col("d"))["Honorario"]).first()[0]
+    assert round(got, 2) == Decimal(fee)
