@@ -656,19 +656,49 @@ FROM bank_intents
 _MONEY_SQL = ("COALESCE(TRY_CAST(round(COALESCE(TRY_CAST(trim({c}) AS DECIMAL(38,9)), "
               "TRY_CAST(replace(trim({c}), ',', '.') AS DECIMAL(38,9))), 2) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)))")
 _DATE_SQL = "CAST(try_strptime(trim({c}), ['%Y-%m-%d', '%d/%m/%Y', '%m-%d-%Y', '%Y-%m-%d %H:%M:%S']) AS DATE)"
-_CLEAN_SQL_EXPR = {
-    "CEDULA": "CASE WHEN length(CEDULA) = 9 THEN '0' || CEDULA ELSE CEDULA END",
-    "CORREO": "'example@email.com'",
-    "DIRECCION": "CASE WHEN DIRECCION = 'null' THEN NULL ELSE DIRECCION END",
-    **{a: _MONEY_SQL.format(c=a) for a in AMOUNTS},
-    "DIAS_MORA": "CAST(DIAS_MORA AS BIGINT)", "FECHA_CORTE": "CAST(FECHA_CORTE AS BIGINT)",
-    "FECHA_PAGO": _DATE_SQL.format(c="FECHA_PAGO"), "EDAD": "CAST(EDAD AS BIGINT)",
-    "CAMPANIA": "MES_CAMPANIA", "TIME_STAMP": _DATE_SQL.format(c="TIME_STAMP"), "RESPOND": "CAST(2 AS INTEGER)",
-    "FECHA_PROCESO": _DATE_SQL.format(c="TIME_STAMP"),
+def _clean_sql(table: str, agreements: bool) -> str:
+    columns = CLEAN_COLUMNS + (["CRD", "ESTADO_CONVENIO"] if agreements else [])
+    expr = {
+        "CEDULA": "CASE WHEN length(CEDULA) = 9 THEN '0' || CEDULA ELSE CEDULA END",
+        "CORREO": "'example@email.com'",
+        "DIRECCION": "CASE WHEN DIRECCION = 'null' THEN NULL ELSE DIRECCION END",
+        **{a: _MONEY_SQL.format(c=a) for a in AMOUNTS},
+        "DIAS_MORA": "CAST(DIAS_MORA AS BIGINT)", "FECHA_CORTE": "CAST(FECHA_CORTE AS BIGINT)",
+        "FECHA_PAGO": _DATE_SQL.format(c="FECHA_PAGO"), "EDAD": "CAST(EDAD AS BIGINT)",
+        "VALIDACION": "'ok'" if agreements else "VALIDACION",
+        "CAMPANIA": "CAMPANIA" if agreements else "MES_CAMPANIA",
+        "TIME_STAMP": _DATE_SQL.format(c="TIME_STAMP"),
+        "RESPOND": f"CAST({1 if agreements else 2} AS INTEGER)",
+        "FECHA_PROCESO": _DATE_SQL.format(c="TIME_STAMP"),
+        "ESTADO_CONVENIO": "CAST(ESTADO_CONVENIO AS DOUBLE)",
+    }
+    return ("WITH c AS (SELECT " + ", ".join(f"{expr.get(n, n)} AS {n}" for n in columns) + f" FROM {table}), "
+            "r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY TIME_STAMP, CEDULA ORDER BY FECHA_CORTE DESC NULLS LAST, "
+            + ", ".join(f"{n} DESC NULLS LAST" for n in columns) + ") AS rn FROM c) SELECT "
+            + ", ".join(columns) + " FROM r WHERE rn = 1")
+
+
+COLLECTIONS_CLEAN_SQL = _clean_sql("bank_collection_feed", agreements=False)
+AGREEMENTS_CLEAN_SQL = _clean_sql("bank_agreement_feed", agreements=True)
+PORTFOLIO_SQL = ("SELECT " + ", ".join(PORTFOLIO_COLUMNS) + " FROM (" + AGREEMENTS_CLEAN_SQL + ") UNION ALL SELECT "
+                 + ", ".join(c if c not in ("CRD", "ESTADO_CONVENIO") else f"CAST(NULL AS {'VARCHAR' if c == 'CRD' else 'DOUBLE'}) AS {c}"
+                             for c in PORTFOLIO_COLUMNS) + " FROM (" + COLLECTIONS_CLEAN_SQL + ")")
+LEDGER_SQL = ("SELECT sha256(CEDULA || '|' || strftime(TIME_STAMP, '%Y-%m-%d') || '|' || CAST(RESPOND AS VARCHAR)) AS ID_DEUDA, "
+              + ", ".join(c for c in LEDGER_COLUMNS if c != "ID_DEUDA") + " FROM (" + PORTFOLIO_SQL + ") WHERE TIME_STAMP IS NOT NULL")
+_CHANGE_EXPR = {
+    "PAGO_MINIMO_INICIAL": "CASE WHEN TIME_STAMP = MIN(TIME_STAMP) OVER part THEN PAGO_MINIMO END",
+    "PAGO_MINIMO_ULTIMO": "CASE WHEN TIME_STAMP = MAX(TIME_STAMP) OVER part THEN PAGO_MINIMO END",
+    "PAGO_MINIMO_PREVIO": "prev",
+    "DIFERENCIA": "CAST(COALESCE(prev, 0) - PAGO_MINIMO AS DECIMAL(18,2))",
+    "MONTO_PAGO": "CAST(CASE WHEN rn > 1 AND COALESCE(prev, 0) - PAGO_MINIMO > 0 THEN COALESCE(prev, 0) - PAGO_MINIMO ELSE 0 END AS DECIMAL(18,2))",
+    "AUMENTO_DEUDA": "CAST(CASE WHEN rn > 1 AND COALESCE(prev, 0) - PAGO_MINIMO < 0 THEN PAGO_MINIMO - COALESCE(prev, 0) ELSE 0 END AS DECIMAL(18,2))",
+    "TIPO_CAMBIO": ("CASE WHEN rn = 1 THEN 'SIN_CAMBIO' WHEN COALESCE(prev, 0) - PAGO_MINIMO > 0 THEN 'PAGO_INFERIDO' "
+                    "WHEN COALESCE(prev, 0) - PAGO_MINIMO < 0 THEN 'AUMENTO_DEUDA' ELSE 'SIN_CAMBIO' END"),
+    "TIPO_GESTION": "CASE WHEN RESPOND = 1 THEN 'CONVENIO' WHEN RESPOND = 2 THEN 'COBRANZA' ELSE 'OTRO' END",
 }
-COLLECTIONS_CLEAN_SQL = (
-    "WITH c AS (SELECT " + ", ".join(f"{_CLEAN_SQL_EXPR.get(n, n)} AS {n}" for n in CLEAN_COLUMNS)
-    + " FROM bank_collection_feed), r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY TIME_STAMP, CEDULA ORDER BY "
-    + "FECHA_CORTE DESC NULLS LAST, " + ", ".join(f"{n} DESC NULLS LAST" for n in CLEAN_COLUMNS)
-    + ") AS rn FROM c) SELECT " + ", ".join(CLEAN_COLUMNS) + " FROM r WHERE rn = 1"
+BALANCE_CHANGES_SQL = (
+    "WITH l AS (" + LEDGER_SQL + "), o AS (SELECT *, LAG(PAGO_MINIMO) OVER ord AS prev, ROW_NUMBER() OVER ord AS rn "
+    "FROM l WINDOW ord AS (PARTITION BY CEDULA, CAMPANIA ORDER BY TIME_STAMP, RESPOND, ID_DEUDA)) SELECT "
+    + ", ".join(f"{_CHANGE_EXPR.get(c, c)} AS {c}" for c in CHANGE_COLUMNS)
+    + " FROM o WINDOW part AS (PARTITION BY CEDULA, CAMPANIA)"
 )

@@ -13,6 +13,10 @@ CASES = [
     ("bank intent transitions", bank.intent_transitions_job, bank.INTENT_TRANSITIONS_SQL),
     ("bank intents typed", bank.intents_typed_job, bank.INTENTS_TYPED_SQL),
     ("bank collections clean", bank.collections_clean_job, bank.COLLECTIONS_CLEAN_SQL),
+    ("bank agreements clean", bank.agreements_clean_job, bank.AGREEMENTS_CLEAN_SQL),
+    ("bank portfolio", bank.portfolio_job, bank.PORTFOLIO_SQL),
+    ("bank ledger", bank.ledger_job, bank.LEDGER_SQL),
+    ("bank balance changes", bank.balance_changes_job, bank.BALANCE_CHANGES_SQL),
     ("coop keys", coop.keys_job, coop.KEYS_SQL),
     ("coop base", coop.base_job, coop.BASE_SQL),
     ("coop snapshot", coop.snapshot_job, coop.SNAPSHOT_SQL),
