@@ -702,3 +702,65 @@ BALANCE_CHANGES_SQL = (
     + ", ".join(f"{_CHANGE_EXPR.get(c, c)} AS {c}" for c in CHANGE_COLUMNS)
     + " FROM o WINDOW part AS (PARTITION BY CEDULA, CAMPANIA)"
 )
+
+SNAPSHOT_SQL = (
+    "WITH p AS (" + PORTFOLIO_SQL + "), s AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY CEDULA, TIME_STAMP ORDER BY "
+    "RESPOND ASC NULLS LAST, " + ", ".join(f"{n} DESC NULLS LAST" for n in PORTFOLIO_COLUMNS)
+    + ") AS rn FROM p WHERE TIME_STAMP IS NOT NULL) SELECT " + ", ".join(PORTFOLIO_COLUMNS)
+    + ", TIME_STAMP AS valid_from, LEAD(TIME_STAMP) OVER (PARTITION BY CEDULA ORDER BY TIME_STAMP) AS valid_to "
+    "FROM s WHERE rn = 1"
+)
+
+
+def _band_sql(days: str, pick) -> str:
+    return "CASE " + " ".join(f"WHEN {days} BETWEEN {b[0]} AND {b[1]} THEN {pick(b)}" for b in FEE_BANDS) + " END"
+
+
+def _fee_sql(payment: str, days: str) -> str:
+    last = FEE_BANDS[-1]
+    rate_a = f"CASE WHEN {days} > {last[1]} THEN {last[2]} ELSE {_band_sql(days, lambda b: b[2])} END"
+    rate_b = f"CASE WHEN {days} > {last[1]} THEN {last[3]} ELSE {_band_sql(days, lambda b: b[3])} END"
+    rate = (f"COALESCE(CASE WHEN {payment} >= {SMALL_PAYMENT} AND {payment} < {LARGE_PAYMENT} THEN {rate_a} "
+            f"WHEN {payment} > {LARGE_PAYMENT} THEN {rate_b} END, 0)")
+    raw = f"CAST({payment} * {rate} / 100 AS DECIMAL(18,6))"
+    charge = f"(CASE WHEN {raw} = 0 THEN {FEE_FLOOR} ELSE {raw} END)"
+    lo, hi = _band_sql(days, lambda b: b[4]), _band_sql(days, lambda b: b[5])
+    return (f"CASE WHEN ({lo}) IS NULL THEN {charge} WHEN {charge} < ({lo}) THEN ({lo}) "
+            f"WHEN {charge} > ({hi}) THEN ({hi}) ELSE {charge} END")
+
+
+FEE_DETAIL_SQL = (
+    "WITH h AS (" + SNAPSHOT_SQL + "), o AS (SELECT *, LAG(PAGO_MINIMO) OVER ord AS prev, ROW_NUMBER() OVER ord AS rn "
+    "FROM h WINDOW ord AS (PARTITION BY CEDULA, CAMPANIA ORDER BY TIME_STAMP)), c AS (SELECT *, "
+    + ", ".join(f"{_CHANGE_EXPR[k]} AS {k}" for k in ["DIFERENCIA", "MONTO_PAGO", "AUMENTO_DEUDA", "TIPO_CAMBIO",
+                                                       "TIPO_GESTION"])
+    + " FROM o) SELECT sha256(CEDULA || '|' || strftime(TIME_STAMP, '%Y-%m-%d')) AS ID, CEDULA, TIME_STAMP, "
+    "TIME_STAMP AS FECHA_PROCESO, CAST(strftime(TIME_STAMP, '%Y%m%d') AS INTEGER) AS d_tiempo, CAMPANIA, RESPOND, "
+    "TIPO_GESTION, DIAS_MORA, PAGO_MINIMO, prev AS PAGO_MINIMO_PREVIO, DIFERENCIA, MONTO_PAGO, AUMENTO_DEUDA, "
+    "TIPO_CAMBIO, CAST(CASE WHEN TIPO_CAMBIO = 'PAGO_INFERIDO' THEN " + _fee_sql("MONTO_PAGO", "DIAS_MORA")
+    + " ELSE 0 END AS DECIMAL(18,6)) AS Honorario FROM c"
+)
+
+CURRENT_SQL = (
+    "WITH h AS (" + SNAPSHOT_SQL + "), p AS (" + PORTFOLIO_SQL + "), last AS (SELECT MAX(TIME_STAMP) AS d FROM p), "
+    "n AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY CEDULA ORDER BY TIME_STAMP DESC) AS rn FROM h) SELECT "
+    + ", ".join({"ESTADO_CONVENIO": "CASE WHEN n.TIME_STAMP < last.d THEN 0.0 ELSE ESTADO_CONVENIO END AS ESTADO_CONVENIO",
+                 "RESPOND": "CAST(CASE WHEN VALIDACION = 'ok' THEN 2 WHEN VALIDACION = 'Incontactable' THEN 3 END "
+                            "AS INTEGER) AS RESPOND",
+                 "TIME_STAMP": "n.TIME_STAMP"}.get(c, c) for c in CURRENT_COLUMNS)
+    + " FROM n CROSS JOIN last WHERE rn = 1"
+)
+
+DAILY_KPIS_SQL = (
+    "WITH d AS (" + FEE_DETAIL_SQL + "), li AS (SELECT CEDULA, MAX(CAST(CREATED_AT AS DATE)) AS last_d "
+    "FROM bank_intents GROUP BY CEDULA), k AS (SELECT FECHA_PROCESO, COUNT(DISTINCT d.CEDULA) AS NUMERO_CLIENTES, "
+    "COUNT(DISTINCT CASE WHEN li.last_d > d.FECHA_PROCESO THEN d.CEDULA END) AS CLIENTES_INTERACTUARON, "
+    "COUNT(DISTINCT CASE WHEN RESPOND = 2 THEN d.CEDULA END) AS GESTION_COBRO, "
+    "COUNT(DISTINCT CASE WHEN TIPO_CAMBIO = 'PAGO_INFERIDO' THEN d.CEDULA END) AS INFERENCIAS_PAGO, "
+    "COALESCE(SUM(MONTO_PAGO), 0) AS VALOR_USD_INFERENCIAS, COALESCE(SUM(Honorario), 0) AS VALOR_USD_HONORARIOS, "
+    "COALESCE(SUM(CASE WHEN RESPOND = 2 THEN MONTO_PAGO END), 0) AS VALOR_USD_GESTION "
+    "FROM d LEFT JOIN li ON d.CEDULA = li.CEDULA GROUP BY FECHA_PROCESO) "
+    "SELECT *, CLIENTES_INTERACTUARON * 100.0 / NUMERO_CLIENTES AS PORC_CLIENTES_INTERACT, "
+    "GESTION_COBRO * 100.0 / NUMERO_CLIENTES AS PORC_GESTION_COBRO, "
+    "INFERENCIAS_PAGO * 100.0 / NUMERO_CLIENTES AS PORC_INFERENCIAS_PAGO FROM k"
+)

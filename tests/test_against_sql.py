@@ -17,6 +17,10 @@ CASES = [
     ("bank portfolio", bank.portfolio_job, bank.PORTFOLIO_SQL),
     ("bank ledger", bank.ledger_job, bank.LEDGER_SQL),
     ("bank balance changes", bank.balance_changes_job, bank.BALANCE_CHANGES_SQL),
+    ("bank snapshot", bank.snapshot_job, bank.SNAPSHOT_SQL),
+    ("bank fee detail", bank.fee_detail_job, bank.FEE_DETAIL_SQL),
+    ("bank current", bank.current_job, bank.CURRENT_SQL),
+    ("bank daily kpis", bank.daily_kpis_job, bank.DAILY_KPIS_SQL),
     ("coop keys", coop.keys_job, coop.KEYS_SQL),
     ("coop base", coop.base_job, coop.BASE_SQL),
     ("coop snapshot", coop.snapshot_job, coop.SNAPSHOT_SQL),
