@@ -698,3 +698,29 @@ INFERRED_PAYMENTS_SQL = (
     "CAST(rate AS DECIMAL(5,2)) AS comision, "
     "CAST(CAST(" + _PAID_SQL + " AS DECIMAL(18,2)) * CAST(rate AS DECIMAL(5,2)) AS DECIMAL(18,4)) AS monto_comision FROM c"
 )
+
+_RATE_SQL = ("CAST(CASE WHEN upper(ESTADO_PRD) = 'CASTIGADO' THEN CASE WHEN dias_mora_previo <= 365 THEN 0.15 ELSE 0.20 END "
+             "WHEN dias_mora_previo BETWEEN 1 AND 60 THEN 0.03 WHEN dias_mora_previo > 60 THEN 0.05 ELSE 0 END "
+             "AS DECIMAL(5,2))")
+CONFIRMED_PAYMENTS_SQL = (
+    "WITH h AS (" + SNAPSHOT_SQL + "), v AS (SELECT *, " + _AMOUNT_DUE_SQL + " AS valor FROM h), "
+    "w AS (SELECT *, LAG(valor) OVER win AS valor_previo, COALESCE(LAG(DIAS_MORA) OVER win, DIAS_MORA) AS dias_mora_previo, "
+    "LAG(SALDO_CAPITAL) OVER win AS saldo_previo FROM v "
+    "WINDOW win AS (PARTITION BY UNIQUE_ID, CAMPANA ORDER BY TIME_STAMP, FECHA_PROCESO, UNIQUE_ID)), "
+    "c AS (SELECT *, COALESCE(valor_previo, 0) AS p, " + _RATE_SQL + " AS rate FROM w), "
+    "m AS (SELECT *, CAST(" + _PAID_SQL + " AS DECIMAL(18,2)) AS monto_pago FROM c), "
+    "ok AS (SELECT *, round(monto_pago * rate, 2) AS monto_comision FROM m "
+    "WHERE monto_pago > 0 AND COALESCE(SALDO_CAPITAL, 0) < COALESCE(saldo_previo, 0)) "
+    "SELECT UNIQUE_ID AS id_cliente, CAST(TIME_STAMP AS DATE) AS fecha_pago, "
+    "CAST(SUM(monto_pago) AS DECIMAL(18,2)) AS total_pagado_dia, "
+    "CAST(SUM(monto_comision) AS DECIMAL(18,2)) AS total_monto_comision_dia, "
+    "arg_max(DIAS_MORA, TIME_STAMP) AS ultimo_dias_mora_dia, arg_max(dias_mora_previo, TIME_STAMP) AS penultimo_dias_mora_dia, "
+    "arg_max(rate, TIME_STAMP) AS ultimo_comision_dia FROM ok GROUP BY UNIQUE_ID, CAST(TIME_STAMP AS DATE)"
+)
+
+MESSAGE_WITHOUT_CHAT_SQL = (
+    "WITH md AS (" + MESSAGE_DAYS_SQL + "), cd AS (" + CHAT_DAYS_SQL + ") "
+    "SELECT id_cliente, fecha_mensaje, mensajes_validos_en_el_dia, templatename, status FROM md "
+    "WHERE mensajes_validos_en_el_dia > 0 AND NOT EXISTS (SELECT 1 FROM cd WHERE cd.id_cliente = md.id_cliente "
+    "AND cd.fecha_interaccion BETWEEN md.fecha_mensaje AND md.fecha_mensaje + INTERVAL 15 DAY)"
+)

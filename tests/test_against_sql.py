@@ -25,6 +25,8 @@ CASES = [
     ("coop base", coop.base_job, coop.BASE_SQL),
     ("coop snapshot", coop.snapshot_job, coop.SNAPSHOT_SQL),
     ("coop inferred payments", coop.inferred_payments_job, coop.INFERRED_PAYMENTS_SQL),
+    ("coop confirmed payments", coop.confirmed_payments_job, coop.CONFIRMED_PAYMENTS_SQL),
+    ("coop message without chat", coop.message_without_chat_job, coop.MESSAGE_WITHOUT_CHAT_SQL),
     ("coop chat days", coop.chat_days_job, coop.CHAT_DAYS_SQL),
     ("coop message days", coop.message_days_job, coop.MESSAGE_DAYS_SQL),
     ("campaign file pick", calls.campaign_file_pick_job, calls.CAMPAIGN_FILE_PICK_SQL),
