@@ -764,3 +764,36 @@ DAILY_KPIS_SQL = (
     "GESTION_COBRO * 100.0 / NUMERO_CLIENTES AS PORC_GESTION_COBRO, "
     "INFERENCIAS_PAGO * 100.0 / NUMERO_CLIENTES AS PORC_INFERENCIAS_PAGO FROM k"
 )
+
+
+# ----------------------------------------------------------------------------- roll rates
+
+def bucket_transitions(history: DataFrame) -> DataFrame:
+    """Debtors moving between days-overdue buckets from one delivery of theirs to the next.
+
+    Per delivery date: the count of debtors going from each bucket to each bucket,
+    and that count as a share of the debtors that left the origin bucket on that
+    date. The previous version is one row back in a debtor's own history, so each
+    window partition holds one row per delivery of one debtor.
+    """
+    w = Window.partitionBy("CEDULA").orderBy("TIME_STAMP")
+    moves = (history.select("CEDULA", "TIME_STAMP", "BUCKET", F.lag("BUCKET").over(w).alias("BUCKET_PREVIO"),
+                            F.lag("TIME_STAMP").over(w).alias("__prev_ts"))
+             .where(F.col("__prev_ts").isNotNull()))
+    counts = moves.groupBy(F.col("TIME_STAMP").alias("FECHA_PROCESO"), "BUCKET_PREVIO", "BUCKET").agg(
+        F.count("*").alias("deudores"))
+    origin = Window.partitionBy("FECHA_PROCESO", "BUCKET_PREVIO")
+    return counts.withColumn("porcentaje", (F.col("deudores") * 100.0 / F.sum("deudores").over(origin)).cast("double"))
+
+
+def bucket_transitions_job(spark: SparkSession, root: str) -> DataFrame:
+    return bucket_transitions(snapshot_job(spark, root))
+
+
+BUCKET_TRANSITIONS_SQL = (
+    "WITH h AS (" + SNAPSHOT_SQL + "), m AS (SELECT TIME_STAMP, BUCKET, LAG(BUCKET) OVER w AS BUCKET_PREVIO, "
+    "LAG(TIME_STAMP) OVER w AS prev_ts FROM h WINDOW w AS (PARTITION BY CEDULA ORDER BY TIME_STAMP)), "
+    "c AS (SELECT TIME_STAMP AS FECHA_PROCESO, BUCKET_PREVIO, BUCKET, COUNT(*) AS deudores FROM m "
+    "WHERE prev_ts IS NOT NULL GROUP BY TIME_STAMP, BUCKET_PREVIO, BUCKET) "
+    "SELECT *, deudores * 100.0 / SUM(deudores) OVER (PARTITION BY FECHA_PROCESO, BUCKET_PREVIO) AS porcentaje FROM c"
+)

@@ -464,3 +464,41 @@ SELECT uniqueid, duration_wait, duration,
             ELSE 0 END AS talk_seconds
 FROM call_detail
 """
+
+
+# ----------------------------------------------------------------------------- agent report
+
+def agent_daily(timeline_df: DataFrame) -> DataFrame:
+    """Per operator and call day: calls, answered and abandoned counts, wait and talk time, abandon rate.
+
+    One aggregation with a map-side partial step; an operator taking most calls is
+    reduced in every input partition before the shuffle.
+    """
+    status = F.col("call_status")
+    abandoned = status == "Abandoned"
+    answered = status.isNotNull() & ~abandoned
+    g = (timeline_df.where(F.col("hora_entrada_llamada").isNotNull())
+         .groupBy(F.col("identificador_operador"), F.to_date("hora_entrada_llamada").alias("fecha"))
+         .agg(F.count("*").alias("llamadas"),
+              F.count_if(answered).alias("atendidas"),
+              F.count_if(abandoned).alias("abandonadas"),
+              F.avg("tiempo_de_espera").alias("espera_media_seg"),
+              F.coalesce(F.sum("tiempo_de_llamada"), F.lit(0)).cast("long").alias("conversacion_total_seg")))
+    return g.withColumn("tasa_abandono", (F.col("abandonadas") / F.col("llamadas")).cast("double"))
+
+
+def agent_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return agent_daily(timeline_job(spark, root))
+
+
+AGENT_DAILY_SQL = """
+SELECT identificador_operador, CAST(hora_entrada_llamada AS DATE) AS fecha, COUNT(*) AS llamadas,
+       COUNT(*) FILTER (WHERE call_status IS NOT NULL AND call_status <> 'Abandoned') AS atendidas,
+       COUNT(*) FILTER (WHERE call_status = 'Abandoned') AS abandonadas,
+       AVG(tiempo_de_espera) AS espera_media_seg,
+       CAST(COALESCE(SUM(tiempo_de_llamada), 0) AS BIGINT) AS conversacion_total_seg,
+       COUNT(*) FILTER (WHERE call_status = 'Abandoned') * 1.0 / COUNT(*) AS tasa_abandono
+FROM timeline
+WHERE hora_entrada_llamada IS NOT NULL
+GROUP BY identificador_operador, CAST(hora_entrada_llamada AS DATE)
+"""

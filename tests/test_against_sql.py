@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pytest
+from conftest import _norm, rows_of
 
 from recaudo.plans import bank, calls, coop, feeds
 
@@ -21,6 +23,7 @@ CASES = [
     ("bank fee detail", bank.fee_detail_job, bank.FEE_DETAIL_SQL),
     ("bank current", bank.current_job, bank.CURRENT_SQL),
     ("bank daily kpis", bank.daily_kpis_job, bank.DAILY_KPIS_SQL),
+    ("bank bucket transitions", bank.bucket_transitions_job, bank.BUCKET_TRANSITIONS_SQL),
     ("coop keys", coop.keys_job, coop.KEYS_SQL),
     ("coop base", coop.base_job, coop.BASE_SQL),
     ("coop snapshot", coop.snapshot_job, coop.SNAPSHOT_SQL),
@@ -45,3 +48,13 @@ CASES = [
 def test_job_matches_sql(spark, data_root, same_as_sql, folder, name, job, sql):
     root = os.path.join(data_root, folder)
     same_as_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_agent_daily_matches_sql_over_timeline(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    timeline = calls.timeline_job(spark, root)
+    con = duckdb.connect()
+    con.register("timeline", timeline.toPandas())
+    want = sorted(tuple(_norm(v) for v in r) for r in con.execute(calls.AGENT_DAILY_SQL).fetchall())
+    assert rows_of(calls.agent_daily(timeline)) == want
