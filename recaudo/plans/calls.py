@@ -502,3 +502,11 @@ FROM timeline
 WHERE hora_entrada_llamada IS NOT NULL
 GROUP BY identificador_operador, CAST(hora_entrada_llamada AS DATE)
 """
+
+_INSTANT_SQL = ("CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:"
+                "[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?') THEN TRY_CAST(trim({c}) AS TIMESTAMPTZ) END")
+TIME_PARSE_SQL = ("SELECT uniqueid, start_time, end_time, " + _INSTANT_SQL.format(c="start_time") + " AS start_ts, "
+                  + _INSTANT_SQL.format(c="end_time") + " AS end_ts FROM call_detail")
+REPORT_DAY_SQL = ("SELECT * FROM call_detail WHERE " + _INSTANT_SQL.format(c="start_time")
+                  + " >= TIMESTAMPTZ '2024-01-15 00:00:00+00' AND " + _INSTANT_SQL.format(c="start_time")
+                  + " < TIMESTAMPTZ '2024-01-16 00:00:00+00'")

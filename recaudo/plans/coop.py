@@ -534,8 +534,8 @@ def phone_check(master: DataFrame, daily: DataFrame) -> DataFrame:
     same = F.col("cedula_master") == F.col("cedula_diaria")
     estado = (F.when(same & (F.col("celular_diaria").isNull() | (F.trim("celular_diaria") == "")), "NO_DATOS_ACORDADOS")
               .when(same & ~F.col("celular_master").eqNullSafe(F.col("celular_diaria")), "CAMBIO")
-              .when(same, "MATCH").when(F.col("cedula_diaria").isNull(), "SOLO_CLEAN")
-              .when(F.col("cedula_master").isNull(), "SOLO_DIARIA").otherwise("OTRO"))
+              .when(same, "MATCH").when(F.col("__d_tar").isNull(), "SOLO_CLEAN")
+              .when(F.col("__m_tar").isNull(), "SOLO_DIARIA").otherwise("OTRO"))
     return j.select(F.coalesce("__m_tar", "__d_tar").alias("tarjeta_dig"), "cedula_master", "cedula_diaria",
                     "celular_master", "celular_diaria", estado.alias("estado")).withColumn(
         "failing", F.col("estado") == "CAMBIO")
@@ -724,3 +724,24 @@ MESSAGE_WITHOUT_CHAT_SQL = (
     "WHERE mensajes_validos_en_el_dia > 0 AND NOT EXISTS (SELECT 1 FROM cd WHERE cd.id_cliente = md.id_cliente "
     "AND cd.fecha_interaccion BETWEEN md.fecha_mensaje AND md.fecha_mensaje + INTERVAL 15 DAY)"
 )
+
+INTENTS_TYPED_SQL = """
+SELECT id, id_intent, id_cliente, created_at, updated_at, CAST(created_at AS DATE) AS fecha,
+       CAST(year(created_at) AS INTEGER) AS anio, CAST(hour(created_at) AS INTEGER) AS hora,
+       CAST(minute(created_at) AS INTEGER) AS minuto
+FROM coop_intents
+"""
+
+PHONE_CHECK_SQL = (
+    "WITH d0 AS (SELECT *, CAST(" + _INSTANT_SQL.format(c="TIME_STAMP") + " AS DATE) AS day FROM coop_daily_feed), "
+    "d AS (SELECT trim(CEDULA) AS cedula_diaria, TARJETA_DIG AS d_tar, CASE WHEN substr(CELULAR, 1, 2) = '57' "
+    "THEN substr(CELULAR, 3) ELSE CELULAR END AS celular_diaria FROM d0 WHERE day = (SELECT MAX(day) FROM d0)), "
+    "m AS (SELECT CAST(cedula AS VARCHAR) AS cedula_master, CAST(tarjeta_dig AS VARCHAR) AS m_tar, "
+    "celular AS celular_master FROM coop_master), j AS (SELECT * FROM m FULL OUTER JOIN d ON m.m_tar = d.d_tar), "
+    "e AS (SELECT *, CASE WHEN cedula_master = cedula_diaria AND (celular_diaria IS NULL OR trim(celular_diaria) = '') "
+    "THEN 'NO_DATOS_ACORDADOS' WHEN cedula_master = cedula_diaria AND celular_master IS DISTINCT FROM celular_diaria "
+    "THEN 'CAMBIO' WHEN cedula_master = cedula_diaria THEN 'MATCH' WHEN d_tar IS NULL THEN 'SOLO_CLEAN' "
+    "WHEN m_tar IS NULL THEN 'SOLO_DIARIA' ELSE 'OTRO' END AS estado FROM j) "
+    "SELECT COALESCE(m_tar, d_tar) AS tarjeta_dig, cedula_master, cedula_diaria, celular_master, celular_diaria, "
+    "estado, estado = 'CAMBIO' AS failing FROM e"
+)

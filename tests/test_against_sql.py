@@ -25,6 +25,8 @@ CASES = [
     ("bank daily kpis", bank.daily_kpis_job, bank.DAILY_KPIS_SQL),
     ("bank bucket transitions", bank.bucket_transitions_job, bank.BUCKET_TRANSITIONS_SQL),
     ("coop keys", coop.keys_job, coop.KEYS_SQL),
+    ("coop intents typed", coop.intents_typed_job, coop.INTENTS_TYPED_SQL),
+    ("coop phone check", coop.phone_check_job, coop.PHONE_CHECK_SQL),
     ("coop base", coop.base_job, coop.BASE_SQL),
     ("coop snapshot", coop.snapshot_job, coop.SNAPSHOT_SQL),
     ("coop inferred payments", coop.inferred_payments_job, coop.INFERRED_PAYMENTS_SQL),
@@ -34,6 +36,8 @@ CASES = [
     ("coop message days", coop.message_days_job, coop.MESSAGE_DAYS_SQL),
     ("campaign file pick", calls.campaign_file_pick_job, calls.CAMPAIGN_FILE_PICK_SQL),
     ("call duration parse", calls.duration_parse_job, calls.DURATION_PARSE_SQL),
+    ("call time parse", calls.time_parse_job, calls.TIME_PARSE_SQL),
+    ("call report day", calls.report_day_job, calls.REPORT_DAY_SQL),
     ("money parse", feeds.money_parse_job, feeds.MONEY_PARSE_SQL),
     ("date parse", feeds.date_parse_job, feeds.DATE_PARSE_SQL),
     ("label clean", feeds.label_clean_job, feeds.LABEL_CLEAN_SQL),
