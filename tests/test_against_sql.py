@@ -40,6 +40,8 @@ CASES = [
     ("call report day", calls.report_day_job, calls.REPORT_DAY_SQL),
     ("money parse", feeds.money_parse_job, feeds.MONEY_PARSE_SQL),
     ("date parse", feeds.date_parse_job, feeds.DATE_PARSE_SQL),
+    ("money parse locale", feeds.money_parse_locale_job, feeds.MONEY_PARSE_LOCALE_SQL),
+    ("feed duplicate keys", feeds.feed_duplicate_keys_job, feeds.FEED_DUPLICATE_KEYS_SQL),
     ("label clean", feeds.label_clean_job, feeds.LABEL_CLEAN_SQL),
     ("days overdue", feeds.days_overdue_clean_job, feeds.DAYS_OVERDUE_SQL),
     ("national id pad", feeds.national_id_pad_job, feeds.NATIONAL_ID_PAD_SQL),
