@@ -510,3 +510,58 @@ TIME_PARSE_SQL = ("SELECT uniqueid, start_time, end_time, " + _INSTANT_SQL.forma
 REPORT_DAY_SQL = ("SELECT * FROM call_detail WHERE " + _INSTANT_SQL.format(c="start_time")
                   + " >= TIMESTAMPTZ '2024-01-15 00:00:00+00' AND " + _INSTANT_SQL.format(c="start_time")
                   + " < TIMESTAMPTZ '2024-01-16 00:00:00+00'")
+
+_CLOCK_OK_SQL = "regexp_full_match({c}, '[0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}')"
+_PART_SQL = "CAST(split_part({c}, ':', {i}) AS BIGINT)"
+_SECONDS_SQL = ("(" + _PART_SQL.format(c="{c}", i=1) + " * 3600 + " + _PART_SQL.format(c="{c}", i=2) + " * 60 + "
+                + _PART_SQL.format(c="{c}", i=3) + ")")
+_WAIT_SQL = ("CASE WHEN " + _CLOCK_OK_SQL + " AND " + _PART_SQL.format(c="{c}", i=1) + " < 24 AND "
+             + _PART_SQL.format(c="{c}", i=2) + " < 60 AND " + _PART_SQL.format(c="{c}", i=3) + " < 60 THEN "
+             + _SECONDS_SQL + " END")
+_WHOLE_SQL = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+
+INGEST_SQL = (
+    "WITH picked AS (" + CAMPAIGN_FILE_PICK_SQL + "), kept AS (SELECT c.*, p.variant FROM call_campaigns c "
+    "JOIN picked p ON c.source_file = p.source_file) SELECT d.uniqueid, d.no_agent, d.agent AS agent_name, "
+    "d.start_time, d.end_time, d.duration AS call_duration, d.duration_wait AS wait_duration, d.queue AS call_queue, "
+    "d.type AS call_type, d.phone AS phone_number_x, d.transfer AS call_transfer, d.status AS call_status, "
+    + _WHOLE_SQL.format(c="d.did") + " AS direct_inward_dialing, k.phone AS phone_number_y, "
+    "k.status_call AS call_status_detail, k.agente AS agent, k.date_time, " + _WHOLE_SQL.format(c="k.duration_seg")
+    + " AS duration_seg, k.cedula_ruc, k.first_name, k.last_name, k.seleccione_la_cartera AS portfolio, "
+    "k.tipo_de_atencion AS attention_type, k.estado AS state, k.motivo AS reason, k.variant AS call_source, "
+    f"'{DEFAULT_RUN_TS}' AS fecha_carga FROM call_detail d JOIN kept k ON d.uniqueid = k.uniqueid"
+)
+
+_END_SQL = _INSTANT_SQL.format(c="end_time")
+_WAIT_OF_RAW = _WAIT_SQL.format(c="wait_duration")
+BRONZE_SQL = (
+    "SELECT phone_number_x AS numero_entrada_llamada, CASE WHEN trim(no_agent) IS NULL OR trim(no_agent) IN ('', '0') "
+    f"THEN '{UNASSIGNED_OPERATOR}' ELSE trim(no_agent) END AS identificador_operador, "
+    f"CASE WHEN call_status = 'Abandoned' AND {_END_SQL} IS NOT NULL AND {_WAIT_OF_RAW} IS NOT NULL "
+    f"THEN {_END_SQL} - to_seconds({_WAIT_OF_RAW}) ELSE " + _INSTANT_SQL.format(c="start_time") + " END AS start_time, "
+    f"{_END_SQL} AS end_time, CASE WHEN {_WAIT_OF_RAW} IS NOT NULL THEN printf('%02d:%02d:%02d', "
+    + ", ".join(_PART_SQL.format(c="wait_duration", i=i) for i in (1, 2, 3)) + ") END AS wait_duration, "
+    f"{_WAIT_OF_RAW} AS wait_seconds, call_duration, call_status, CAST(direct_inward_dialing AS VARCHAR) "
+    "AS direct_inward_dialing, uniqueid AS unique_id, portfolio, attention_type, state, reason, call_source, call_queue, "
+    "call_type, call_transfer, phone_number_y, call_status_detail, " + _INSTANT_SQL.format(c="date_time")
+    + " AS datetime, duration_seg AS duration_seconds, cedula_ruc AS id_number, first_name, last_name, "
+    + _INSTANT_SQL.format(c="fecha_carga") + " AS fecha_carga FROM (" + INGEST_SQL + ")"
+)
+
+_TALK_SQL = "CASE WHEN " + _CLOCK_OK_SQL.format(c="call_duration") + " THEN " + _SECONDS_SQL.format(c="call_duration") + " ELSE 0 END"
+TIMELINE_SQL = (
+    "WITH b AS (" + BRONZE_SQL + "), t AS (SELECT numero_entrada_llamada, start_time AS hora_entrada_llamada, "
+    "CAST(NULL AS BIGINT) AS hora_entrada_file_espera, CASE WHEN call_status IS NULL OR call_status = 'Abandoned' "
+    "THEN NULL ELSE start_time + to_seconds(COALESCE(wait_seconds, 0)) END AS hora_llamada_atendida_operador, "
+    f"start_time + to_seconds(COALESCE(wait_seconds, 0) + {_TALK_SQL}) AS hora_llamada_desligada, "
+    f"CASE WHEN call_status = 'Abandoned' THEN start_time + to_seconds(COALESCE(wait_seconds, 0) + {_TALK_SQL}) END "
+    "AS hora_llamada_abandonada, CASE WHEN call_status IS NULL OR call_status = 'Abandoned' THEN NULL "
+    f"ELSE {_TALK_SQL} END AS tiempo_de_llamada, COALESCE(wait_seconds, 0) AS tiempo_de_espera, "
+    "CAST(NULL AS BIGINT) AS tiempo_en_mute, identificador_operador, call_status, "
+    + _WHOLE_SQL.format(c="direct_inward_dialing") + " AS direct_inward_dialing, unique_id, portfolio, attention_type, "
+    "state, reason, call_source, strftime(fecha_carga, '%Y-%m-%d %H:%M:%S') || '+00' AS fecha_carga FROM b), "
+    "r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY unique_id ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in ["hora_entrada_llamada"] + [c for c in TIMELINE_COLUMNS
+                                                                          if c != "hora_entrada_llamada"])
+    + ") AS rn FROM t) SELECT " + ", ".join(TIMELINE_COLUMNS) + " FROM r WHERE rn = 1"
+)

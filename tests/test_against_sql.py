@@ -36,6 +36,9 @@ CASES = [
     ("coop message days", coop.message_days_job, coop.MESSAGE_DAYS_SQL),
     ("campaign file pick", calls.campaign_file_pick_job, calls.CAMPAIGN_FILE_PICK_SQL),
     ("call duration parse", calls.duration_parse_job, calls.DURATION_PARSE_SQL),
+    ("calls ingest", calls.ingest_job, calls.INGEST_SQL),
+    ("calls bronze", calls.bronze_job, calls.BRONZE_SQL),
+    ("calls timeline", calls.timeline_job, calls.TIMELINE_SQL),
     ("call time parse", calls.time_parse_job, calls.TIME_PARSE_SQL),
     ("call report day", calls.report_day_job, calls.REPORT_DAY_SQL),
     ("money parse", feeds.money_parse_job, feeds.MONEY_PARSE_SQL),
