@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.llm import packing, quality, simhash, token_files, tokens
+from recaudo.llm import packing, quality, sharding, simhash, token_files, tokens
 from recaudo.llm.storage import shared_folder, stored
 
+SHARDS = 8
 SEQUENCE_TOKENS = 4096
 SIMHASH_WORDS = 4
 SIMHASH_BITS = 4
@@ -55,3 +56,10 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints are close."""
     found = simhash.near_duplicates(read(spark, root, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def shards_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deal all documents to eight shards of near equal bytes, alike in language and length within a shard."""
+    placed = sharding.shard_documents(read(spark, root, "documents"), SHARDS, ["lang", "size"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
