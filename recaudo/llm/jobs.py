@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.llm import packing, quality, sharding, simhash, token_files, tokens
+from recaudo.llm import licenses, packing, quality, sharding, simhash, token_files, tokens, urls
 from recaudo.llm.storage import shared_folder, stored
 
+URL_RULES = [urls.Rule("block", "net/"), urls.Rule("allow", "example.net/en/"), urls.Rule("block", "example.com/de/"),
+             urls.Rule("allow", "org/fr/")]
+#: A host is blocked when surely more than a quarter of its pages are bad.
+MOST_BAD = 0.25
 SHARDS = 8
 SEQUENCE_TOKENS = 4096
 SIMHASH_WORDS = 4
@@ -63,3 +67,22 @@ def shards_job(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.shard_documents(read(spark, root, "documents"), SHARDS, ["lang", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def licenses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Find the licence notices in all documents."""
+    return licenses.find_notices(read(spark, root, "documents"))
+
+
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """host and bad of each page: bad if its visible text fails the standing quality policy, null without any."""
+    seen = F.regexp_replace(F.regexp_replace("html", r"(?s)<(script|style|nav|footer)\b.*?</\1>", " "), r"<[^>]*>", " ")
+    text = F.regexp_replace(seen, "&[a-z]+;", " ")
+    entries = quality.ledger(pages.select(urls.url_parts(F.col("url"))[0].alias("doc_id"), text.alias("text")))
+    return entries.select(F.col("doc_id").alias("host"), F.when(F.col("n_words") > 0, ~quality.passes(quality.STANDARD)).alias("bad"))
+
+
+def urls_job(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by the standing rules, else by what its host's pages are like."""
+    pages = read(spark, root, "pages")
+    return urls.judge(pages, page_outcomes(pages), URL_RULES, MOST_BAD)

@@ -64,14 +64,14 @@ def _repeated_words(words: Column) -> Column:
     def repeated(ordered: Column) -> Column:
         found = F.filter(ordered, lambda w, i: (F.get(ordered, i + 1)["hash"] == w["hash"])
                          | (F.when(i > 0, F.get(ordered, i - 1)["hash"]) == w["hash"]))
-        return _with(F.array_sort(F.transform(found, lambda w: w["at"])), covered)
+        return _with(F.sort_array(F.transform(found, lambda w: w["at"])), covered)
 
     def counted(hashes: Column) -> Column:
-        ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+        ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_with(ordered, repeated))
 
-    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WORDS - 1)),
-                         lambda i: F.xxhash64(F.slice(words, i, REPEAT_WORDS)))
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS),
+                         lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(REPEAT_WORDS)]))
     return F.when(F.size(words) > REPEAT_WORDS, _with(hashes, counted)).otherwise(0)
 
 
