@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.llm import licenses, packing, quality, sharding, simhash, token_files, tokens, urls
+from recaudo.llm import cover_tree, language, licenses, packing, quality, sharding, simhash, token_files, tokens, urls
 from recaudo.llm.storage import shared_folder, stored
 
 URL_RULES = [urls.Rule("block", "net/"), urls.Rule("allow", "example.net/en/"), urls.Rule("block", "example.com/de/"),
@@ -13,6 +13,7 @@ URL_RULES = [urls.Rule("block", "net/"), urls.Rule("allow", "example.net/en/"),
 #: A host is blocked when surely more than a quarter of its pages are bad.
 MOST_BAD = 0.25
 SHARDS = 8
+LEAST_COSINE = 0.95
 SEQUENCE_TOKENS = 4096
 SIMHASH_WORDS = 4
 SIMHASH_BITS = 4
@@ -86,3 +87,17 @@ def urls_job(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by the standing rules, else by what its host's pages are like."""
     pages = read(spark, root, "pages")
     return urls.judge(pages, page_outcomes(pages), URL_RULES, MOST_BAD)
+
+
+def language_job(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of all documents; one in five is held out from training."""
+    documents = read(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language.train(documents.where(~language.held_out()))
+    found = language.predict(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def similar_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Link all embeddings that are nearly parallel and keep the first of each connected group."""
+    found = cover_tree.similar_vectors(read(spark, root, "embeddings"), LEAST_COSINE)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
