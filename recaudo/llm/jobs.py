@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.llm import cover_tree, language, licenses, packing, quality, sharding, simhash, token_files, tokens, urls
+from recaudo.llm import cover_tree, language, licenses, packing, pieces, quality, sharding, simhash, token_files, tokens, urls
 from recaudo.llm.storage import shared_folder, stored
 
 URL_RULES = [urls.Rule("block", "net/"), urls.Rule("allow", "example.net/en/"), urls.Rule("block", "example.com/de/"),
@@ -101,3 +101,8 @@ def similar_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
     """Link all embeddings that are nearly parallel and keep the first of each connected group."""
     found = cover_tree.similar_vectors(read(spark, root, "embeddings"), LEAST_COSINE)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def pieces_job(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents as SentencePiece ids and decode them again."""
+    return pieces.decode(pieces.encode(read(spark, root, "documents")))
