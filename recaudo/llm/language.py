@@ -208,3 +208,9 @@ def predict(documents: DataFrame, model: Model, path: str | None = None) -> Data
 def held_out() -> Column:
     """One document in five, by the checksum of its id; these are never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def keep_certain(documents: DataFrame, model: Model, least: float, path: str | None = None) -> DataFrame:
+    """The rows of ``documents`` whose language is known with a probability of at least ``least``, with all columns."""
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    return predict(rows, model, path).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")

@@ -130,3 +130,13 @@ def ablations(entries: DataFrame, policy: Policy, checks: Sequence[Rule] | None
     return (patterns.withColumn("own", own).groupBy("own.rule").agg(
         F.coalesce(F.sum(F.when(F.col("bits").bitwiseAND(F.col("own.bit")) != 0, F.col("n"))), F.lit(0)).alias("failed"),
         F.coalesce(F.sum(F.when(F.col("bits") == F.col("own.bit"), F.col("n"))), F.lit(0)).alias("failed_alone")))
+
+
+def keep(documents: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The rows of ``documents`` that pass ``policy``, with all their columns.
+
+    Rows travel along as a struct, so texts are neither joined nor moved. The choice is made by an
+    ``explode`` of nothing or one row: a filter would be pushed below the measures and repeat them.
+    """
+    entries = ledger(documents.select(F.struct("*").alias("doc_id"), "text"))
+    return entries.select(F.explode(F.when(passes(policy), F.array("doc_id"))).alias("row")).select("row.*")

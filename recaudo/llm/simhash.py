@@ -173,3 +173,19 @@ def near_duplicates(documents: DataFrame, shingle: int, distance: int) -> DataFr
     classes = points.join(labels, "id", "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
     return found.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """``documents`` with one row left of each group of near duplicates: the one with the smallest doc_id.
+
+    Of rows with an equal doc_id one stays; rows without a doc_id all stay. Only the ids of the rows
+    to drop are joined, which are fewer than those to keep.
+    """
+    found = stored(near_duplicates(documents, shingle, distance), "classes")
+    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(*documents.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(*documents.columns).dropDuplicates(["doc_id"]))
