@@ -60,10 +60,12 @@ def _shrunk(groups: DataFrame) -> DataFrame:
 
     ``groups`` has pages, bad and prior, the share expected from the level above. If shares were
     the same all over a level, bad pages would scatter around the prior as in coin tosses. The scatter
-    beyond that gives the correlation within a group, and so the weight of a beta prior.
+    beyond that gives the correlation within a group, and so the weight of a beta prior. A group counts
+    in it by its pages and not by their pairs, so one large group does not decide for all others.
     """
     n, spread = F.col("pages"), F.col("prior") * (1 - F.col("prior"))
-    excess = F.sum(F.pow(F.col("bad") - n * F.col("prior"), 2) / spread - n) / F.sum(n * (n - 1))
+    scatter = F.pow(F.col("bad") - n * F.col("prior"), 2) / (n * spread)
+    excess = F.sum(F.when(n > 0, scatter - 1)) / F.nullif(F.sum(F.when(n > 0, n - 1)), F.lit(0))
     alike = F.least(F.greatest(F.coalesce(excess, F.lit(0.0)), F.lit(0.001)), F.lit(0.999))
     weight = groups.agg((1 / alike - 1).alias("weight"))
     return groups.crossJoin(F.broadcast(weight)).withColumn(
