@@ -135,7 +135,7 @@ def add_country_code(c, code: str = "57") -> Column:
 
 def strip_country_code(c, code: str = "57") -> Column:
     x = _col(c)
-    return F.when(F.substring(x, 1, len(code)) == code, F.substring(x, len(code) + 1, 1 << 20)).otherwise(x)
+    return F.when(F.substring(x, 1, len(code)) == code, F.substr(x, F.lit(len(code) + 1))).otherwise(x)
 
 
 def apply_overrides(c, overrides: dict[str, str] | None) -> Column:
@@ -167,7 +167,7 @@ def first_surname(c) -> Column:
 
 def tidy_label(c, case: str) -> Column:
     """Trim, collapse inner white space and fold case; blank becomes NULL."""
-    s = F.regexp_replace(F.trim(_col(c)), r"\s+", " ")
+    s = F.trim(F.regexp_replace(_col(c), r"\s+", " "))
     s = F.upper(s) if case == "upper" else F.lower(s)
     return F.when(s != "", s)
 

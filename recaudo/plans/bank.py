@@ -24,7 +24,7 @@ from recaudo.operators.history import scd2_backfill
 from recaudo.operators.rows import greatest_first, top_per_key
 from recaudo.operators.skew import count_events_up_to, lag_within_key_by_day
 from recaudo.session import stored
-from recaudo.sources.tables import load
+from recaudo.sources.tables import exists, load
 
 AMOUNTS = ["VALOR_TOTAL_DEUDA", "SALDO_CAPITAL", "PAGO_MINIMO", "VALOR_NO_CUBIERTO"]
 
@@ -151,7 +151,10 @@ PORTFOLIO_SCHEMA = (
 
 
 def portfolio_job(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio(collections_clean_job(spark, root), agreements_clean_job(spark, root), spark)
+    """The portfolio of whichever bank feeds lie below ``root``."""
+    collections = collections_clean_job(spark, root) if exists(spark, root, "bank_collection_feed") else None
+    agreements = agreements_clean_job(spark, root) if exists(spark, root, "bank_agreement_feed") else None
+    return portfolio(collections, agreements, spark)
 
 
 # ----------------------------------------------------------------------------- ledger and history

@@ -149,7 +149,8 @@ def kept_campaign_rows(campaigns: DataFrame) -> DataFrame:
     kept = campaigns.join(picked, "source_file", "inner")
     meta = {"variant": "call_source", "report_day": "report_day"}
     data = [c for c in campaigns.columns if c not in META_COLUMNS]
-    return kept.select(*[F.col(c).alias(normalize_header(c)) for c in data],
+    key = key_column(data)
+    return kept.select(*[F.col(c).alias("uniqueid" if c == key else normalize_header(c)) for c in data],
                        *[F.col(k).alias(v) for k, v in meta.items()])
 
 
@@ -169,7 +170,8 @@ def _detail_side(detail: DataFrame) -> DataFrame:
     if "source_file" in d.columns:
         d = d.withColumn("__day", report_day(F.col("source_file")))
     d = d.drop(*[c for c in META_COLUMNS if c in d.columns])
-    d = d.toDF(*[c if c.startswith("__") else normalize_header(c) for c in d.columns])
+    key = key_column(d.columns)
+    d = d.toDF(*["uniqueid" if c == key else c if c.startswith("__") else normalize_header(c) for c in d.columns])
     return d.withColumnsRenamed(DETAIL_NAMES)
 
 
@@ -343,9 +345,13 @@ def mart_run(spark: SparkSession, detail: DataFrame, campaigns: DataFrame, run_d
     store = store.rstrip("/")
     day_detail = detail.where(report_day(F.col("source_file")) == F.lit(run_day).cast("date"))
     day_campaigns = campaigns.where(report_day(F.col("source_file")) == F.lit(run_day).cast("date"))
-    raw = ingest(day_detail, day_campaigns, f"{run_day} 08:00:00")
+    if not has_campaign_files(day_campaigns):
+        raise ValueError(f"no campaign export file for {run_day}: neither the base nor the alternate feed")
+    run_ts = f"{run_day} 08:00:00"
+    raw = ingest(day_detail, day_campaigns, run_ts)
     store_raw_calls(raw, f"{store}/raw_calls", f"{store}/raw_calls_backup", run_day, action)
-    batch = timeline(bronze(spark.read.parquet(f"{store}/raw_calls")))
+    # The raw table may hold earlier runs' rows as well: only this run's rows compete.
+    batch = timeline(bronze(spark.read.parquet(f"{store}/raw_calls").where(F.col("fecha_carga") == run_ts)))
     versions = _mart_versions(spark, store)
     current = spark.read.parquet(versions[-1]) if versions else None
     nxt = mart_upsert(current, batch)
@@ -476,7 +482,7 @@ def agent_daily(timeline_df: DataFrame) -> DataFrame:
     """
     status = F.col("call_status")
     abandoned = status == "Abandoned"
-    answered = status.isNotNull() & ~abandoned
+    answered = status == "ANSWERED"
     g = (timeline_df.where(F.col("hora_entrada_llamada").isNotNull())
          .groupBy(F.col("identificador_operador"), F.to_date("hora_entrada_llamada").alias("fecha"))
          .agg(F.count("*").alias("llamadas"),
@@ -493,7 +499,7 @@ def agent_daily_job(spark: SparkSession, root: str) -> DataFrame:
 
 AGENT_DAILY_SQL = """
 SELECT identificador_operador, CAST(hora_entrada_llamada AS DATE) AS fecha, COUNT(*) AS llamadas,
-       COUNT(*) FILTER (WHERE call_status IS NOT NULL AND call_status <> 'Abandoned') AS atendidas,
+       COUNT(*) FILTER (WHERE call_status = 'ANSWERED') AS atendidas,
        COUNT(*) FILTER (WHERE call_status = 'Abandoned') AS abandonadas,
        AVG(tiempo_de_espera) AS espera_media_seg,
        CAST(COALESCE(SUM(tiempo_de_llamada), 0) AS BIGINT) AS conversacion_total_seg,

@@ -25,28 +25,50 @@ from recaudo.sources.versions import Versioned, exists
 
 def append_ledger(spark: SparkSession, path: str, rows: DataFrame, ts: str, key: str) -> DataFrame:
     """Append rows later than the ledger's latest ``ts``, one folder per UTC day, sorted by ``key``."""
-    target = spark.read.parquet(path) if exists(spark, path) else None
+    known = exists(spark, path)
+    target = spark.read.parquet(path) if known else None
     fresh = newer_than_target(rows, target.drop("ledger_day") if target is not None else None, ts)
-    (fresh.withColumn("ledger_day", F.to_date(F.col(ts)))
-     .repartition("ledger_day").sortWithinPartitions("ledger_day", key)
+    fresh = fresh.withColumn("ledger_day", F.to_date(F.col(ts)))
+    if not known and fresh.isEmpty():
+        return fresh.drop("ledger_day")  # an empty partitioned folder could not be read back
+    (fresh.repartitionByRange("ledger_day", key).sortWithinPartitions("ledger_day", key)
      .write.mode("append").partitionBy("ledger_day").parquet(path))
     return spark.read.parquet(path).drop("ledger_day")
 
 
+def stored_tables(spark: SparkSession, store: str, names: list[str]) -> dict[str, DataFrame]:
+    """The ledger and the newest versions of the named tables under ``store``, as they are."""
+    tables = {name: Versioned(spark, f"{store}/{name}").current() for name in names}
+    return {"ledger": spark.read.parquet(f"{store}/ledger").drop("ledger_day"), **tables}
+
+
+def is_outdated(history: DataFrame | None, delivery: DataFrame, ts: str) -> bool:
+    """Whether ``delivery`` is older than the latest one in ``history``: two one-row aggregates."""
+    if history is None:
+        return False
+    latest, = history.agg(F.max(ts)).first()
+    newest, = delivery.agg(F.max(ts)).first()
+    return latest is not None and newest is not None and newest < latest
+
+
 # ----------------------------------------------------------------------------- bank
 
 def bank_delivery_run(spark: SparkSession, store: str, collections_raw: DataFrame,
                       agreements_raw: DataFrame) -> dict[str, DataFrame]:
-    """Apply one bank delivery (both feeds of one day) to the stored bank tables under ``store``."""
+    """Apply one bank delivery (both feeds of one day) to the stored bank tables under ``store``.
+
+    A delivery older than the latest one applied is a re-sent one and changes no table.
+    """
     store = store.rstrip("/")
     col = bank.clean_feed(collections_raw, agreements=False)
     agr = bank.clean_feed(agreements_raw, agreements=True).withColumn(
         "ESTADO_CONVENIO", F.col("ESTADO_CONVENIO").cast("double"))
     port = stored(bank.portfolio(col, agr, spark))
 
-    ledger = append_ledger(spark, f"{store}/ledger", bank.ledger_rows(port), "TIME_STAMP", "CEDULA")
-
     history_t = Versioned(spark, f"{store}/history")
+    if is_outdated(history_t.current(), port, "TIME_STAMP"):
+        return stored_tables(spark, store, ["history", "current", "fee_detail"])
+    ledger = append_ledger(spark, f"{store}/ledger", bank.ledger_rows(port), "TIME_STAMP", "CEDULA")
     history = history_t.write(scd2_apply(history_t.current(), bank.snapshot_rows(port), "CEDULA", "TIME_STAMP")
                               .select(*bank.PORTFOLIO_COLUMNS, "valid_from", "valid_to"))
 
@@ -75,13 +97,17 @@ def bank_delivery_run(spark: SparkSession, store: str, collections_raw: DataFram
 
 def coop_delivery_run(spark: SparkSession, store: str, master: DataFrame, delivery_raw: DataFrame,
                       run_ts: str) -> dict[str, DataFrame]:
-    """Apply one coop delivery to the stored coop tables under ``store``."""
+    """Apply one coop delivery to the stored coop tables under ``store``.
+
+    A delivery older than the latest one applied is a re-sent one and changes no table.
+    """
     store = store.rstrip("/")
     base = stored(coop.base(master, delivery_raw))
 
-    ledger = append_ledger(spark, f"{store}/ledger", coop.ledger(base), "TIME_STAMP", "UNIQUE_ID")
-
     history_t = Versioned(spark, f"{store}/history")
+    if is_outdated(history_t.current(), base, "TIME_STAMP"):
+        return stored_tables(spark, store, ["history", "current", "customers", "keys"])
+    ledger = append_ledger(spark, f"{store}/ledger", coop.ledger(base), "TIME_STAMP", "UNIQUE_ID")
     history = history_t.write(scd2_apply(history_t.current(), coop.snapshot_rows(base), "UNIQUE_ID", "TIME_STAMP")
                               .select(*coop.BASE_COLUMNS, "valid_from", "valid_to"))
 

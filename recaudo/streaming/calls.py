@@ -52,6 +52,8 @@ def _merge(campaigns: DataFrame, mart_root: str):
                     .withColumn(FILED, F.when(F.col("__hit"), F.col("__filed")).otherwise(F.col(FILED)))
                     .drop("__id", "__filed", "__hit"))
         rows = rows.checkpoint(eager=True)
+        if rows.isEmpty():
+            return  # nothing matched: an empty partitioned table could not be read back
         if mart is not None:
             # one value per calendar day: bounded by the days covered, not by the rows
             days = [r[0] for r in rows.select(FILED).distinct().collect()]

@@ -66,8 +66,7 @@ def history_table(spark: SparkSession, store: str) -> DataFrame:
     if current is None:
         raise FileNotFoundError(f"no history stored under {store}")
     open_versions = spark.read.parquet(current).select(*HISTORY_COLUMNS)
-    try:
-        closed = spark.read.parquet(f"{store}/closed").select(*HISTORY_COLUMNS)
-    except Exception:
-        return open_versions
-    return closed.unionByName(open_versions)
+    # A batch stores its closed versions first: those of an unfinished batch don't count yet.
+    last = int(current.rsplit("=", 1)[1])
+    closed = spark.read.parquet(f"{store}/closed").where(F.col("batch") <= last)
+    return closed.select(*HISTORY_COLUMNS).unionByName(open_versions)

@@ -6,9 +6,9 @@ import os
 
 import duckdb
 import pytest
-from conftest import _norm, rows_of
 
 from recaudo.plans import bank, calls, coop, feeds
+from tests.conftest import _norm, rows_of
 
 CASES = [
     ("bank intent volume", bank.intent_volume_job, bank.INTENT_VOLUME_SQL),

@@ -40,6 +40,10 @@ def test_bank_runs_equal_batch(spark, sf):
                                    agr_raw.where(day == F.lit(days[-1])))
     assert _rows(again["history"]) == _rows(history)
     assert again["ledger"].count() == out["ledger"].count()
+    # A re-sent older delivery changes no table.
+    resent = runs.bank_delivery_run(spark, store, col_raw.where(day == F.lit(days[0])),
+                                    agr_raw.where(day == F.lit(days[0])))
+    assert {name: _rows(t) for name, t in resent.items()} == {name: _rows(t) for name, t in again.items()}
 
 
 def test_coop_runs_equal_batch(spark, sf):
@@ -58,3 +62,13 @@ def test_coop_runs_equal_batch(spark, sf):
     assert _rows(out["keys"]) == _rows(coop.keys(daily.where(day.isin(days))))
     assert out["customers"].select("tarjeta_dig_str").distinct().count() == out["customers"].count()
     assert os.path.isdir(os.path.join(store, "ledger"))
+    resent = runs.coop_delivery_run(spark, store, master, daily.where(day == F.lit(days[0])), "2024-04-02 08:00:00")
+    assert {name: _rows(t) for name, t in resent.items()} == {name: _rows(t) for name, t in out.items()}
+
+
+def test_first_ledger_load_may_hold_no_dated_row(spark):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
+    undated = spark.createDataFrame([(None, "1")], "TIME_STAMP date, CEDULA string")
+    assert runs.append_ledger(spark, store, undated, "TIME_STAMP", "CEDULA").count() == 0
+    dated = undated.withColumn("TIME_STAMP", F.lit("2024-01-02").cast("date"))
+    assert runs.append_ledger(spark, store, dated, "TIME_STAMP", "CEDULA").count() == 1
