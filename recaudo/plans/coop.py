@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recaudo.functions import cleaning as C
+from recaudo.functions.calendar import CALENDAR_END, CALENDAR_START, calendar_hourly, hour_block
 from recaudo.functions.calendar import CALENDAR_END, CALENDAR_START, calendar_columns, hour_block
 from recaudo.operators import quality as Q
 from recaudo.operators.history import scd2_backfill
@@ -745,3 +746,54 @@ PHONE_CHECK_SQL = (
     "SELECT COALESCE(m_tar, d_tar) AS tarjeta_dig, cedula_master, cedula_diaria, celular_master, celular_diaria, "
     "estado, estado = 'CAMBIO' AS failing FROM e"
 )
+
+
+# ----------------------------------------------------------------------------- chats: promises and hours
+
+PROMISE_INTENT = "sp-pag-acepto-convenio"
+
+
+def promise_kept(events: DataFrame, catalog: DataFrame, payments: DataFrame, intent: str = PROMISE_INTENT,
+                 days: int = 15) -> DataFrame:
+    """Per chat day and overall: clients whose chat ended in a promise, and those who paid within ``days``.
+
+    A chat is a client's events of one day. The row without a day covers all days and counts each
+    client once; it is there even when nobody promised anything.
+    """
+    promise = F.broadcast(catalog.where(F.col("intent") == intent).select(
+        F.col("id").cast("string").alias("id_intent"), F.lit(True).alias("promise")).distinct())
+    chats = (events.select(F.trim("id_cliente").alias("client"), "id_intent", "created_at")
+             .where("client IS NOT NULL AND created_at IS NOT NULL").join(promise, "id_intent", "left")
+             .groupBy("client", F.to_date("created_at").alias("day"))
+             .agg(F.max(F.struct("created_at", F.coalesce("promise", F.lit(False)).alias("promise"))).alias("end")))
+    paid = payments.select(F.trim("id_cliente").alias("payer"), F.to_date("fecha_pago").alias("paid")).distinct()
+    in_time = (F.col("client") == F.col("payer")) & F.col("paid").between(F.col("day"), F.date_add("day", days))
+    promises = (chats.where("end.promise").join(paid, in_time, "left").groupBy("client", "day")
+                .agg((F.count("paid") > 0).alias("kept")))
+    by_day = promises.groupBy("day").agg(F.count("*").alias("n"), F.count_if("kept").alias("n_kept"))
+    overall = (promises.groupBy("client").agg(F.max("kept").alias("kept"))
+               .agg(F.lit(None).cast("date").alias("day"), F.count("*").alias("n"), F.count_if("kept").alias("n_kept")))
+    share = F.coalesce(F.col("n_kept") * 100 / F.nullif("n", F.lit(0)), F.lit(0.0))
+    return by_day.unionByName(overall).select(
+        F.col("day").alias("fecha_promesa"), F.col("n").alias("clientes_promesa"),
+        F.col("n_kept").alias("clientes_cumplieron"), share.alias("porcentaje_cumplimiento"))
+
+
+def promise_kept_job(spark: SparkSession, root: str) -> DataFrame:
+    return promise_kept(load(spark, root, "coop_intents"), load(spark, root, "intent_catalog"),
+                        confirmed_payments_job(spark, root))
+
+
+def intent_heatmap(events: DataFrame) -> DataFrame:
+    """Distinct chatbot events per weekday and hour block of the hourly calendar, zeros included."""
+    slots = calendar_hourly(events.sparkSession).select("dia_semana", "nombre_dia", "bloque_horario").distinct()
+    counts = (events.where(F.to_date("created_at").between(CALENDAR_START, CALENDAR_END))
+              .groupBy(F.dayofweek("created_at").alias("dia_semana"),
+                       hour_block(F.hour("created_at")).alias("bloque_horario"))
+              .agg(F.countDistinct("id").alias("n")))
+    return slots.join(F.broadcast(counts), ["dia_semana", "bloque_horario"], "left").select(
+        "dia_semana", "nombre_dia", "bloque_horario", F.coalesce("n", F.lit(0)).cast("long").alias("eventos"))
+
+
+def intent_heatmap_job(spark: SparkSession, root: str) -> DataFrame:
+    return intent_heatmap(load(spark, root, "coop_intents"))
