@@ -300,6 +300,90 @@ def fee_detail_job(spark: SparkSession, root: str) -> DataFrame:
     return fee_detail(snapshot_job(spark, root))
 
 
+# ----------------------------------------------------------------------------- portfolio movements and messages
+
+def portfolio_bridge(history: DataFrame) -> DataFrame:
+    """What moved the total debt from each delivery to the next: debtors in and out, rises and falls.
+
+    ``history`` has one row per debtor and delivery. Each row looks back at the debtor's row before it,
+    which counts only if it belongs to the delivery just before; the rest is one sum per delivery. The
+    windows over all deliveries see one row for each of them.
+    """
+    by_day = Window.orderBy("TIME_STAMP")
+    days = history.select("TIME_STAMP").distinct().withColumn("before", F.lag("TIME_STAMP").over(by_day))
+    own = Window.partitionBy("CEDULA").orderBy("TIME_STAMP")
+    debt = F.col("VALOR_TOTAL_DEUDA")
+    rows = history.select("CEDULA", "TIME_STAMP", debt, F.lag("TIME_STAMP").over(own).alias("seen"),
+                          F.lag(debt).over(own).alias("old")).join(F.broadcast(days), "TIME_STAMP")
+    rows = rows.withColumn("stays", F.coalesce(F.col("seen") == F.col("before"), F.lit(False)))
+    stays, change = F.col("stays"), debt - F.col("old")
+
+    def total(amount: Column, name: str) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)").alias(name)
+
+    sums = rows.groupBy("TIME_STAMP").agg(
+        total(debt, "saldo_final"), F.count("*").alias("deudores_final"),
+        total(F.when(~stays, debt), "saldo_entradas"), F.count_if(~stays).alias("deudores_entran"),
+        total(F.when(stays, F.col("old")), "kept"), F.count_if(stays).alias("n_kept"),
+        total(F.when(stays & (change > 0), change), "aumentos"), total(F.when(stays & (change < 0), -change), "disminuciones"))
+    sums = sums.withColumns({
+        "saldo_inicial": F.coalesce(F.lag("saldo_final").over(by_day), F.lit(0)).cast("decimal(28,2)"),
+        "deudores_inicial": F.coalesce(F.lag("deudores_final").over(by_day), F.lit(0)).cast("long")})
+    return sums.select(
+        "TIME_STAMP", "saldo_inicial", "saldo_entradas",
+        (F.col("saldo_inicial") - F.col("kept")).cast("decimal(28,2)").alias("saldo_salidas"), "aumentos", "disminuciones",
+        "saldo_final", "deudores_inicial", "deudores_entran",
+        (F.col("deudores_inicial") - F.col("n_kept")).alias("deudores_salen"), "deudores_final")
+
+
+def portfolio_bridge_job(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio_bridge(snapshot_job(spark, root))
+
+
+VALID_MESSAGES = ["sent", "delivered", "read"]
+
+
+def template_funnel(messages: DataFrame, intents: DataFrame, detail: DataFrame, days: int = 15) -> DataFrame:
+    """Per campaign month and template: messages, and the debtors who wrote or paid within ``days`` of one.
+
+    Messages, chats and payments are reduced to one row per debtor and day before they meet, so a heavy
+    chatbot user counts no more than the days of a window. A payment counts once in each group.
+    """
+    group = ["CAMPANIA", "TEMPLATE"]
+    status = F.lower("ULTIMO_ESTADO_MSJ")
+    sent = messages.distinct().select(
+        *group, status.alias("status"), F.coalesce(status.isin(VALID_MESSAGES), F.lit(False)).alias("valid"),
+        C.pad_national_id("CEDULA").alias("debtor"), F.to_date("CREATED_AT").alias("day"))
+    reached = sent.where("valid").select(*group, "debtor", "day").distinct()
+    chats = intents.select(C.pad_national_id("CEDULA").alias("who"), F.to_date("CREATED_AT").alias("on")).distinct()
+    paid = detail.where(F.col("TIPO_CAMBIO") == "PAGO_INFERIDO").select(
+        F.col("CEDULA").alias("who"), F.col("TIME_STAMP").alias("on"), "MONTO_PAGO")
+    in_time = (F.col("debtor") == F.col("who")) & F.col("on").between(F.col("day"), F.date_add("day", days))
+    parts = [
+        sent.groupBy(*group).agg(
+            F.count("*").alias("mensajes"), F.count_if("valid").alias("validos"),
+            F.count_if(F.col("status") == "read").alias("leidos"), F.count_if(F.col("status") == "failed").alias("fallidos")),
+        reached.select(*group, "debtor").distinct().groupBy(*group).agg(F.count("debtor").alias("deudores")),
+        reached.join(chats, in_time, "left_semi").select(*group, "debtor").distinct().groupBy(*group).agg(
+            F.count("*").alias("deudores_interactuaron")),
+        reached.join(paid, in_time).select(*group, "debtor", "on", "MONTO_PAGO").distinct().groupBy(*group, "debtor").agg(
+            F.sum("MONTO_PAGO").alias("amount")).groupBy(*group).agg(
+            F.count("*").alias("deudores_pagaron"), F.sum("amount").alias("monto_pagado")),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    counts = [name for name in stacked.columns if name not in (*group, "monto_pagado")]
+    return stacked.groupBy(*group).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in counts],
+        F.coalesce(F.sum("monto_pagado"), F.lit(0)).cast(C.MONEY).alias("monto_pagado"))
+
+
+def template_funnel_job(spark: SparkSession, root: str, days: int = 15) -> DataFrame:
+    return template_funnel(load(spark, root, "bank_messages"), load(spark, root, "bank_intents"),
+                           fee_detail_job(spark, root), days)
+
+
 # ----------------------------------------------------------------------------- KPIs
 
 def _debtor_days(detail: DataFrame, intents: DataFrame) -> DataFrame:

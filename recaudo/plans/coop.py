@@ -9,12 +9,13 @@ outbound messages.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recaudo.functions import cleaning as C
-from recaudo.functions.calendar import CALENDAR_END, CALENDAR_START, calendar_hourly, hour_block
-from recaudo.functions.calendar import CALENDAR_END, CALENDAR_START, calendar_columns, hour_block
+from recaudo.functions.calendar import CALENDAR_END, CALENDAR_START, calendar_columns, calendar_hourly, hour_block
 from recaudo.operators import quality as Q
 from recaudo.operators.history import scd2_backfill
 from recaudo.operators.rows import greatest_first, top_per_key
@@ -352,12 +353,15 @@ def inferred_payments_job(spark: SparkSession, root: str) -> DataFrame:
         F.col("ESTADO_PRD").alias("estado_prd"), F.col("DIAS_MORA").alias("dias_mora"), *PAYMENT_COLUMNS[8:])
 
 
-def confirmed_payments(history: DataFrame) -> DataFrame:
-    """Per obligation and day: payments confirmed by a fall in principal, with commission totals."""
+def confirmed_payments(history: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Per obligation and day: payments confirmed by a fall in principal, with commission totals.
+
+    ``also`` names columns of ``history`` to add as they stand in the day's last confirmed version.
+    """
     p = inferred_payments(history, by_obligation=True, round_commission=True)
     ok = p.where((F.col("monto_pago") > 0)
                  & (F.coalesce(F.col("SALDO_CAPITAL"), F.lit(0)) < F.coalesce(F.col("saldo_previo"), F.lit(0))))
-    last = F.max_by(F.struct("DIAS_MORA", "dias_mora_previo", "comision"), F.col("TIME_STAMP"))
+    last = F.max_by(F.struct("DIAS_MORA", "dias_mora_previo", "comision", *also), F.col("TIME_STAMP"))
     g = ok.groupBy(F.col("UNIQUE_ID").alias("id_cliente"), F.to_date("TIME_STAMP").alias("fecha_pago")).agg(
         F.sum("monto_pago").cast(C.MONEY).alias("total_pagado_dia"),
         F.sum("monto_comision").cast(C.MONEY).alias("total_monto_comision_dia"),
@@ -365,7 +369,7 @@ def confirmed_payments(history: DataFrame) -> DataFrame:
     return g.select("id_cliente", "fecha_pago", "total_pagado_dia", "total_monto_comision_dia",
                     F.col("__l.DIAS_MORA").alias("ultimo_dias_mora_dia"),
                     F.col("__l.dias_mora_previo").alias("penultimo_dias_mora_dia"),
-                    F.col("__l.comision").alias("ultimo_comision_dia"))
+                    F.col("__l.comision").alias("ultimo_comision_dia"), *[F.col(f"__l.{c}") for c in also])
 
 
 def confirmed_payments_job(spark: SparkSession, root: str) -> DataFrame:
@@ -411,15 +415,19 @@ def chat_days_job(spark: SparkSession, root: str) -> DataFrame:
     return chat_days(load(spark, root, "coop_intents"))
 
 
-def message_without_chat(msg_days: DataFrame, chats: DataFrame, days: int = 15) -> DataFrame:
-    """Valid-message days with no chat by the same client in [day, day + days]."""
+def unanswered_days(msg_days: DataFrame, chats: DataFrame, days: int = 15) -> DataFrame:
+    """The rows of ``msg_days`` with a valid message and no chat by the same client in [day, day + days]."""
     valid = msg_days.where(F.col("mensajes_validos_en_el_dia") > 0)
     c = chats.where(F.col("fecha_interaccion").isNotNull()).select(
         F.col("id_cliente").alias("__c"), F.col("fecha_interaccion").alias("__d"))
     cond = ((F.col("id_cliente") == F.col("__c"))
             & F.col("__d").between(F.col("fecha_mensaje"), F.date_add(F.col("fecha_mensaje"), days)))
-    return valid.join(c, cond, "left_anti").select("id_cliente", "fecha_mensaje", "mensajes_validos_en_el_dia",
-                                                   "templatename", "status")
+    return valid.join(c, cond, "left_anti")
+
+
+def message_without_chat(msg_days: DataFrame, chats: DataFrame, days: int = 15) -> DataFrame:
+    return unanswered_days(msg_days, chats, days).select("id_cliente", "fecha_mensaje", "mensajes_validos_en_el_dia",
+                                                         "templatename", "status")
 
 
 def message_without_chat_job(spark: SparkSession, root: str, days: int = 15) -> DataFrame:
@@ -469,6 +477,41 @@ def payment_attribution_job(spark: SparkSession, root: str, days: int = 15) -> D
                                load(spark, root, "message_tracking"), days)
 
 
+def commission_statement(history: DataFrame, intents: DataFrame, messages: DataFrame, days: int = 15) -> DataFrame:
+    """Every confirmed payment that follows a contact within ``days``, with the contact it is credited to.
+
+    A chat comes before an unanswered message, a later contact before an earlier one. Both sides are one
+    row per client and day, so a payment meets at most two contacts for each day of its window.
+    """
+    pays = confirmed_payments(history, also=["NOMBRE_COMPLETO", "ESTADO_PRD"])
+    chats = chat_days(intents).where(F.col("fecha_interaccion").isNotNull())
+    contacts = chats.select(
+        F.col("id_cliente").alias("__c"), F.lit(True).alias("chat"), F.col("fecha_interaccion").alias("fecha_evento"),
+        "mensajes_en_el_dia", "duracion_min").unionByName(unanswered_days(message_days(messages), chats, days).select(
+            F.col("id_cliente").alias("__c"), F.lit(False).alias("chat"), F.col("fecha_mensaje").alias("fecha_evento"),
+            F.col("mensajes_validos_en_el_dia").alias("mensajes_en_el_dia"), "templatename", "category", "status",
+            "message"), allowMissingColumns=True)
+    in_time = (F.col("id_cliente") == F.col("__c")) & F.col("fecha_evento").between(
+        F.date_sub("fecha_pago", days), F.col("fecha_pago"))
+    details = ["fecha_evento", "chat", "mensajes_en_el_dia", "duracion_min", "templatename", "category", "status", "message"]
+    credited = pays.join(contacts, in_time).groupBy(*pays.columns).agg(
+        F.max_by(F.struct(*details), F.struct("chat", "fecha_evento")).alias("e"))
+    return credited.select(
+        "id_cliente", "fecha_pago", F.col("NOMBRE_COMPLETO").alias("nombre_completo"),
+        F.upper("ESTADO_PRD").alias("estado_prd"), F.month("fecha_pago").alias("mes_gestion"),
+        F.col("total_pagado_dia").alias("total_pagado"), F.col("total_monto_comision_dia").alias("monto_comision"),
+        F.col("ultimo_comision_dia").alias("comision"), F.col("penultimo_dias_mora_dia").alias("dias_mora"),
+        "e.fecha_evento",
+        F.when(F.col("e.chat"), "INTERACCION_Y_PAGO").otherwise("MENSAJE_SIN_INTERACCION_Y_PAGO").alias(
+            "cobranza_efectiva_tipo"),
+        *[f"e.{name}" for name in details[2:]])
+
+
+def commission_statement_job(spark: SparkSession, root: str, days: int = 15) -> DataFrame:
+    return commission_statement(snapshot_job(spark, root), load(spark, root, "coop_intents"),
+                                load(spark, root, "message_tracking"), days)
+
+
 def conversations(intents: DataFrame, catalog: DataFrame, base_df: DataFrame) -> DataFrame:
     """Per client and day: span, intent list, intent flags, recurrence and calendar fields.
 
