@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recaudo.plans import bank, coop, master_file
+from recaudo.sources.exports import read_titled_csv
 
 
 def day(number: int) -> dt.date:
@@ -82,3 +83,10 @@ def test_master_file_load(spark, tmp_path):
     assert master_file.load_master_file(files, store, action="INSERT_INTO") == 4
     with pytest.raises(ValueError, match="no landed file"):
         master_file.load_master_file(files, store, contains="MAESTRO")
+
+
+def test_export_with_an_unnamed_column_keeps_its_rows(spark, tmp_path):
+    (tmp_path / "calls.csv").write_text("Report\na,,c\n1,2,3\n4,,6\n")
+    rows = read_titled_csv(spark, str(tmp_path)).drop("source_file")
+    assert rows.columns == ["a", "_c1", "c"]
+    assert {tuple(r) for r in rows.collect()} == {("1", "2", "3"), ("4", None, "6")}
