@@ -96,8 +96,8 @@ class GrayIndex:
         while len(nodes):
             yield from self._below(LEVELS, nodes, nodes + apart)
             apart += 1
-            nodes = nodes[:max(0, len(groups) - apart)]
-            nodes = nodes[groups[nodes] == groups[nodes + apart]] if len(nodes) else nodes
+            nodes = nodes[nodes + apart < len(groups)]
+            nodes = nodes[groups[nodes] == groups[nodes + apart]]
 
     def _below(self, level: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         _, bits, shared, starts, counts = self.levels[level]

@@ -36,6 +36,19 @@ def test_gray_index_finds_every_close_pair():
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_gray_index_of_several_large_groups():
+    """Groups with several top nodes each, behind a small one."""
+    pick = np.random.default_rng(3)
+    groups = np.repeat([0, 1, 2], [100, 1100, 1600])
+    values = pick.integers(0, 2**64, 300, np.uint64)[pick.integers(0, 300, len(groups))]
+    for _ in range(3):
+        values ^= np.uint64(1) << pick.integers(0, 64, len(groups)).astype(np.uint64)
+    close = np.bitwise_count(values[:, None] ^ values) <= 4
+    expected = {(i, j) for i, j in np.argwhere(close & (groups[:, None] == groups)).tolist() if i < j}
+    found = [tuple(sorted(pair)) for a, b in simhash.GrayIndex(groups, values, 4).pairs() for pair in zip(a.tolist(), b.tolist())]
+    assert expected and len(found) == len(set(found)) and set(found) == expected
+
+
 def test_close_links_connect_large_nodes(spark, monkeypatch):
     """Nodes cut into parts give the same components as whole ones."""
     monkeypatch.setattr(simhash, "GROUP_ROWS", 16)
