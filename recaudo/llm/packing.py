@@ -16,8 +16,9 @@ def shortest_pack_first(histogram: dict[int, int], capacity: int) -> list[tuple[
     """Packing patterns, each as (number of sequences, the lengths they hold in order).
 
     Lengths are placed longest first. Each goes to the sequences that are shortest so far, if it
-    fits there, else it opens new ones. Only counts of equal patterns are kept, so the work
-    depends on the number of distinct lengths and not on the number of documents.
+    fits there, else it opens as many new ones as the rest of that length fills. Only counts of
+    equal patterns are kept, so the work depends on the distinct lengths and not on the number of
+    documents.
     """
     packs: list[tuple[int, int, int, tuple | None]] = []  # (tokens, serial, sequences, pattern as a linked list)
     serial = 0
@@ -28,7 +29,7 @@ def shortest_pack_first(histogram: dict[int, int], capacity: int) -> list[tuple[
             if packs and packs[0][0] + length <= capacity:
                 tokens, _, count, pattern = packs.pop(0)
             else:
-                tokens, count, pattern = 0, left, None
+                tokens, count, pattern = 0, -(-left // (capacity // length)), None
             used = min(left, count)
             serial += 1
             if used < count:

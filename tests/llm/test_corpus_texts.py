@@ -88,6 +88,13 @@ def test_shortest_pack_first_places_every_length():
     assert placed == histogram
 
 
+def test_a_frequent_short_length_fills_its_sequences():
+    histogram = {4000: 3, 300: 100_000, 90: 5}
+    patterns = packing.shortest_pack_first(histogram, 4096)
+    assert sum(count for count, _ in patterns) == 3 + -(-100_000 // 13)
+    assert sum(count * lengths.count(300) for count, lengths in patterns) == 100_000
+
+
 def test_token_files_round_trip(spark, documents, empty, expected_ids):
     path = shared_folder(spark, "tokens")
     token_files.write_token_files(documents, path)
