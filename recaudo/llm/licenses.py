@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,9 +45,15 @@ NOTICES = [
     Notice("CC", "This work is licensed under a Creative Commons"),
     Notice("CC0-1.0", "dedicated to the public domain under CC0"),
     Notice("proprietary", "All rights reserved. No part of this publication may be reproduced"),
+    Notice("proprietary", "All rights reserved"),
 ]
 
 
+def spaced_words(text: Column) -> Column:
+    """The words of a text, letters and digits in lower case, with a space before, between and after them."""
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+
+
 def shingles(text: Column) -> Column:
     """Hashes of each run of five words; words are letters and digits in lower case. Null or short texts have none."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
@@ -65,23 +72,50 @@ def _band_keys() -> list[int]:
     return [i * step + step // 3 - (1 << 63) for i in range(BANDS)]
 
 
+def find_phrases(documents: DataFrame, phrases: Sequence[tuple[str, str]]) -> DataFrame:
+    """doc_id, license, containment and word of each text that holds a phrase, given as (license, spaced words)."""
+    text = F.col("words")
+    places = [F.when(text.contains(phrase), F.struct(
+        F.lit(license).alias("license"), F.lit(1.0).alias("containment"),
+        (F.size(F.split(F.substring_index(text, phrase, 1), " ")) - 1).alias("word"))) for license, phrase in phrases]
+    return documents.select("doc_id", spaced_words(F.col("text")).alias("words")).select(
+        "doc_id", F.explode(F.array_compact(F.array(*places))).alias("place")).select("doc_id", "place.*")
+
+
 def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES, contained: float = 0.8) -> DataFrame:
     """doc_id, license, containment and word (where its first window starts) for each licence found in a text.
 
     A window is a candidate for a notice if they agree in the smallest shingle of a band. The notice
     counts as found where the text around the window holds at least ``contained`` of its shingles, and
     no other notice fits better there (versions of a licence differ in a word or two).
-    Notices are a parameter, so their table is small by design; they need five words or more.
+    A notice of fewer than five words is a single shingle, so it is looked up as it stands; it says too
+    little to rule out another notice beside it.
+    Notices are a parameter, so their table is small by design; they need a word at least.
     ``documents`` may have any other columns; rows with an equal doc_id count as one document.
     """
     session: SparkSession = documents.sparkSession
-    known = session.createDataFrame([(i, *notice) for i, notice in enumerate(notices)],
+    rows = session.createDataFrame([(i, *notice) for i, notice in enumerate(notices)],
                                     "notice int, license string, text string").select(
-        "notice", "license", shingles(F.col("text")).alias("own")).collect()
-    if short := [row["license"] for row in known if not row["own"]]:
-        raise ValueError(f"notices need {SHINGLE} words or more: {short}")
-    minima = [(i, row["notice"], min((h ^ key for h in row["own"]))) for row in known for i, key in enumerate(_band_keys())]
-    templates = session.createDataFrame([tuple(row) for row in known], "notice int, license string, own array<bigint>")
+        "notice", "license", shingles(F.col("text")).alias("own"), spaced_words(F.col("text")).alias("words")).collect()
+    if empty := [row["license"] for row in rows if not row["words"].strip()]:
+        raise ValueError(f"notices without a word: {empty}")
+    parts = []
+    if short := [(row["license"], row["words"]) for row in rows if not row["own"]]:
+        parts.append(find_phrases(documents, short))
+    if long := [(row["notice"], row["license"], row["own"]) for row in rows if row["own"]]:
+        parts.append(find_passages(documents, long, contained))
+    return reduce(DataFrame.unionByName, parts).groupBy("doc_id", "license").agg(
+        F.max("containment").alias("containment"), F.min("word").alias("word"))
+
+
+def find_passages(documents: DataFrame, known: Sequence[tuple[int, str, list[int]]], contained: float) -> DataFrame:
+    """doc_id, license, containment and word of each window around which a text holds a notice.
+
+    Notices are given as (number, license, shingles).
+    """
+    session: SparkSession = documents.sparkSession
+    minima = [(i, notice, min(h ^ key for h in own)) for notice, _, own in known for i, key in enumerate(_band_keys())]
+    templates = session.createDataFrame(list(known), "notice int, license string, own array<bigint>")
     bands = session.createDataFrame(minima, "band int, notice int, least bigint")
 
     # A window agrees with a notice in a band only if it holds the notice's smallest shingle of that band.
@@ -93,7 +127,7 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES, cont
     hit = F.lit(False)
     for i, value in enumerate(least):
         hit = hit | value.isin(sorted({m for band, _, m in minima if band == i}))
-    longest = max(len(row["own"]) for row in known)
+    longest = max(len(own) for _, _, own in known)
     start = F.greatest(F.col("at") - longest, F.lit(0))
     candidates = windows.where(hit).select(
         "doc_id", "at", F.slice("hashes", start + 1, 2 * longest + WINDOW).alias("around"),
@@ -103,5 +137,5 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES, cont
              .withColumn("containment", share).where(F.col("containment") >= contained)
              .groupBy("doc_id", "at", "license").agg(F.max("containment").alias("containment")))
     near = Window.partitionBy("doc_id").orderBy("at").rangeBetween(-WINDOW, WINDOW)
-    return found.withColumn("_best", F.max("containment").over(near)).where("containment = _best").groupBy(
-        "doc_id", "license").agg(F.max("containment").alias("containment"), F.min("at").alias("word"))
+    return found.withColumn("_best", F.max("containment").over(near)).where("containment = _best").select(
+        "doc_id", "license", "containment", F.col("at").alias("word"))

@@ -227,6 +227,16 @@ def test_license_notices_are_found_in_long_texts(spark, empty):
     assert licenses.find_notices(empty).count() == 0
 
 
+def test_short_license_notices_are_found_word_for_word(spark):
+    rows = [(1, "All rights reserved."), (2, f"{prose(1, 30)}\n(c) Nobody. ALL RIGHTS\nRESERVED"), (3, "all rights are reserved"),
+            (4, "overall rights reserved"), (5, None), (6, "Released under the MIT License. All rights reserved.")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["license"], r["containment"]) for r in licenses.find_notices(documents).collect()}
+    assert found == {(1, "proprietary", 1.0), (2, "proprietary", 1.0), (6, "MIT", 1.0), (6, "proprietary", 1.0)}
+    only = licenses.find_notices(documents, [licenses.Notice("x", "rights reserved")]).collect()
+    assert {(r["doc_id"], r["word"]) for r in only} == {(1, 1), (2, 33), (4, 1), (6, 6)}
+
+
 def test_shards_are_even_and_gapless(spark, documents, empty, texts):
     copies = spark.range(1000, 1600).select(F.col("id").alias("doc_id"), F.lit("the same text again").alias("text"),
                                             F.lit("en").alias("lang"), F.lit("").alias("words"), F.lit(1).alias("score"))
