@@ -76,11 +76,18 @@ def licenses_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """host and bad of each page: bad if its visible text fails the standing quality policy, null without any."""
+    """host and bad of each page.
+
+    A page is bad if its address names an unwanted kind of page or its visible text fails the standing
+    quality policy. Without either sign and without text it is null.
+    """
     seen = F.regexp_replace(F.regexp_replace("html", r"(?s)<(script|style|nav|footer)\b.*?</\1>", " "), r"<[^>]*>", " ")
     text = F.regexp_replace(seen, "&[a-z]+;", " ")
-    entries = quality.ledger(pages.select(urls.url_parts(F.col("url"))[0].alias("doc_id"), text.alias("text")))
-    return entries.select(F.col("doc_id").alias("host"), F.when(F.col("n_words") > 0, ~quality.passes(quality.STANDARD)).alias("bad"))
+    host, path = urls.url_parts(F.col("url"))
+    page = F.struct(host.alias("host"), urls.names_unwanted(host, path).alias("unwanted"))
+    entries = quality.ledger(pages.select(page.alias("doc_id"), text.alias("text")))
+    poor = F.when(F.col("n_words") > 0, ~quality.passes(quality.STANDARD))
+    return entries.select("doc_id.host", F.when(F.col("doc_id.unwanted"), True).otherwise(poor).alias("bad"))
 
 
 def urls_job(spark: SparkSession, root: str) -> DataFrame:

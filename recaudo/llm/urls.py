@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 #: Labels under a two-letter country suffix that belong to the suffix, as in example.co.uk.
 SECOND_LEVEL = ["ac", "co", "com", "edu", "gov", "net", "org"]
 
+#: Words that name an unwanted kind of page where they stand alone in a host or path: gambling, adult
+#: content, medicines sold without prescription, junk and pirated software, advertising servers.
+UNWANTED_WORDS = [
+    "bet", "bets", "betting", "casino", "casinos", "gambling", "jackpot", "poker", "roulette",
+    "adult", "escort", "escorts", "porn", "porno", "sex", "xxx",
+    "cialis", "pills", "viagra",
+    "cracks", "keygen", "malware", "phishing", "spam", "warez",
+    "ads", "adserver", "adservice", "popunder",
+]
+
 
 class Rule(NamedTuple):
     """``pattern`` is a host and the start of a path: ``example.com/ads/``. It holds for subdomains too."""
@@ -31,6 +41,11 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(found[0], string.ascii_uppercase, string.ascii_lowercase), found[1]
 
 
+def names_unwanted(host: Column, path: Column) -> Column:
+    """Whether one of ``UNWANTED_WORDS`` stands in the host or path, between characters that are no letters."""
+    return F.concat_ws("/", host, path).rlike(rf"(?i)(?<!\p{{L}})({'|'.join(UNWANTED_WORDS)})(?!\p{{L}})")
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that fits, as a struct of verdict and pattern, or null."""
     fits = F.lit(None).cast("struct<verdict:string,pattern:string>")

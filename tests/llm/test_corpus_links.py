@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from recaudo.llm import components, cover_tree, simhash, urls
+from recaudo.llm import components, cover_tree, jobs, simhash, urls
 
 
 def smallest_reachable(ids, links):
@@ -98,3 +98,17 @@ def test_url_rules_and_reputation(spark):
         10: ("xexample.net", "/en/", "net/", "block")}
     nobody = spark.createDataFrame([], "host string, bad boolean")
     assert urls.judge(spark.createDataFrame(pages, "page_id long, url string"), nobody, [], 0.5).where("verdict = 'allow'").count() == 10
+
+
+def test_hosts_of_unwanted_pages_lose_their_reputation(spark):
+    """Made-up pages with the same faultless text; only the addresses tell them apart."""
+    text = " ".join(f"word{chr(97 + i)}" for i in range(26))
+    hosts = [f"www.{name}.example.com" for name in ["best-casino", "alphabet", "essex", "news", "garden", "music"]]
+    rows = [(10 * i + j, f"http://{host}/{j}", f"<p>{text}</p>") for i, host in enumerate(hosts) for j in range(10)]
+    rows += [(100, "http://www.news.example.com/Poker/1", f"<p>{text}</p>"), (101, "http://www.news.example.com/2?to=poker", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    outcomes = jobs.page_outcomes(pages)
+    bad = {(r["host"], r["bad"]): r["count"] for r in outcomes.groupBy("host", "bad").count().collect()}
+    assert bad == {(host, host == hosts[0]): 10 for host in hosts} | {(hosts[3], True): 1, (hosts[3], None): 1}
+    blocked = urls.judge(pages, outcomes, [], jobs.MOST_BAD).where("verdict = 'block'")
+    assert {r["host"] for r in blocked.collect()} == {hosts[0]}
