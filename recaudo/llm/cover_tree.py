@@ -22,7 +22,8 @@ from recaudo.llm.storage import stored
 #: Vectors that a task holds of each side, unless there are more than MOST_PARTS times as many.
 PART_ROWS, MOST_PARTS = 8192, 1024
 RADII = [1.0, 0.5, 0.25, 0.125]
-ROUNDING = 1e-4
+#: Cosines near 1 are off by up to some 1e-6 in single precision, and distances by the root of that.
+ROUNDING = 2e-3
 BLOCK = 1024
 
 
@@ -57,7 +58,7 @@ class CoverTree:
             place = np.zeros(len(points), np.int64)
             place[below] = parent[below]
             above = place[above]
-            apart = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", self.points, self.points[nodes[above]]), 0))
+            apart = np.linalg.norm(points - points[nodes[above]], axis=1)
             reach = np.zeros(len(nodes), np.float32)
             np.maximum.at(reach, above, apart)
             self.reach.insert(0, reach)

@@ -78,6 +78,14 @@ def test_similar_vectors(spark, monkeypatch):
     assert cover_tree.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), 0.95).count() == 0
 
 
+def test_cover_tree_reaches_near_copies():
+    pick = np.random.default_rng(8)
+    for _ in range(50):
+        pair = pick.normal(size=64) + pick.normal(size=(2, 64)) * 2e-4
+        pair /= np.linalg.norm(pair, axis=1, keepdims=True)
+        assert cover_tree.CoverTree(pair).reach[0][0] >= np.linalg.norm(pair[0] - pair[1]) - 1e-6
+
+
 def test_url_rules_and_reputation(spark):
     """Made-up hosts: one of many bad pages, one good, one with a single bad page."""
     pages = [(1, "https://WWW.Bad.example.com/a?x#y"), (2, "http://good.example.com"), (3, "http://new.example.com/"),
