@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.llm import cover_tree, language, licenses, packing, pieces, quality, sharding, simhash, token_files, tokens, urls
+from recaudo.llm import (
+    byte_pairs, cover_tree, language, licenses, packing, pieces, quality, search, sharding, simhash, token_files, tokens, urls)
 from recaudo.llm.storage import shared_folder, stored
 
 URL_RULES = [urls.Rule("block", "net/"), urls.Rule("allow", "example.net/en/"), urls.Rule("block", "example.com/de/"),
@@ -113,3 +114,17 @@ def similar_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
 def pieces_job(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents as SentencePiece ids and decode them again."""
     return pieces.decode(pieces.encode(read(spark, root, "documents")))
+
+
+def search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best documents for the text of every benchmark item."""
+    return search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def byte_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents as byte-level BPE ids, decode them, and return digests of both."""
+    documents = read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = byte_pairs.decode(byte_pairs.encode(documents))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
