@@ -8,7 +8,6 @@ product over its words. As no piece spans two words, each distinct word is worke
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -28,7 +27,7 @@ from recaudo.llm.words import WordCache, encode_texts, text_chunks
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+NO_LETTERS = r"[^\pL]+"
 #: Cells of the tables that one pass over several words fills.
 CELLS_AT_ONCE = 1 << 18
 
@@ -41,13 +40,40 @@ class Model(NamedTuple):
     log_prior: np.ndarray
 
 
+class Pieces:
+    """The pieces of a vocabulary that can occur in a text, as a tree in which each step down is a letter.
+
+    A node is a beginning of a piece. ``steps`` are its ways down, as node << 21 | code point in ascending order,
+    ``nodes`` where they lead, and ``piece`` the number of the piece that ends at a node, or -1.
+    """
+
+    def __init__(self, path: str):
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        nodes, steps, self.piece = {"": 0}, {}, [-1]
+        for i in range(model.get_piece_size()):
+            if model.is_control(i) or model.is_unknown(i) or model.is_byte(i):
+                continue
+            text = model.id_to_piece(i)
+            for stop in range(1, len(text) + 1):
+                if text[:stop] not in nodes:
+                    steps[nodes[text[:stop - 1]] << 21 | ord(text[stop - 1])] = nodes[text[:stop]] = len(nodes)
+                    self.piece.append(-1)
+            self.piece[nodes[text]] = i
+        self.steps = np.array(sorted(steps), np.int64)
+        self.nodes = np.array([steps[step] for step in self.steps.tolist()], np.int64)
+        self.piece = np.array(self.piece, np.int64)
+
+    def down(self, nodes: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``nodes`` have a way down by the letter beside them, and where these lead."""
+        wanted = nodes << 21 | points
+        at = np.minimum(np.searchsorted(self.steps, wanted), len(self.steps) - 1)
+        there = np.flatnonzero(self.steps[at] == wanted)
+        return there, self.nodes[at[there]]
+
+
 @lru_cache(maxsize=2)
-def pieces(path: str) -> tuple[dict[str, int], int]:
-    """Number of each piece of the vocabulary that can occur in a text, and the longest one's length."""
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    plain = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    found = {model.id_to_piece(i): i for i in plain}
-    return found, max(map(len, found))
+def pieces(path: str) -> Pieces:
+    return Pieces(path)
 
 
 def vocabulary(path: str | None) -> str:
@@ -55,30 +81,39 @@ def vocabulary(path: str | None) -> str:
 
 
 class Lattice:
-    """Every way to cut each of several words into pieces: edges from one place in a word to a later one."""
+    """Every way to cut each of several words into pieces: edges from one place in a word to a later one.
+
+    A step holds the edges between the same two places, of one word at most each.
+    """
 
     def __init__(self, words: list[str], path: str):
-        known, longest = pieces(path)
-        self.lengths = np.array([len(word) for word in words])
-        edges = []
-        for row, word in enumerate(words):
-            for start in range(len(word)):
-                for stop in range(start + 1, min(start + longest, len(word)) + 1):
-                    piece = known.get(word[start:stop])
-                    if piece is not None:
-                        edges.append((stop, start, row, piece))
-                    elif stop == start + 1:
-                        edges.append((stop, start, row, -1))
-        edges = np.array(sorted(edges), np.int64).reshape(-1, 4)
-        turns = np.flatnonzero((edges[1:, :2] != edges[:-1, :2]).any(axis=1)) + 1
-        self.steps = np.split(edges, turns) if len(edges) else []  # a step has one edge a word at most
+        known, self.steps = pieces(path), []
+        self.lengths = np.array([len(word) for word in words], np.int64)
+        longest = self.lengths.max(initial=0)
+        points = np.zeros((len(words), longest), np.int64)
+        points[np.arange(longest) < self.lengths[:, None]] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        for start in range(longest):
+            rows = np.flatnonzero(self.lengths > start)
+            single, nodes = rows, np.zeros(len(rows), np.int64)
+            for stop in range(start + 1, longest + 1):
+                there, nodes = known.down(nodes, points[rows, stop - 1])
+                rows = rows[there]
+                found = known.piece[nodes]
+                whole = found >= 0
+                if stop == start + 1:  # a letter that is no piece counts as an unknown one
+                    piece = np.full(len(words), -1)
+                    piece[rows] = found
+                    self.steps.append((stop, start, single, piece[single]))
+                elif whole.any():
+                    self.steps.append((stop, start, rows[whole], found[whole]))
+                if not len(rows):
+                    break
 
     def forward(self, log_p: np.ndarray) -> np.ndarray:
         """Log of the summed probability of all cuts of each word up to each place."""
         upto = np.full((len(self.lengths), self.lengths.max(initial=0) + 1, log_p.shape[1]), -np.inf)
         upto[:, 0] = 0
-        for edges in self.steps:
-            stop, start, row, piece = edges[0, 0], edges[0, 1], edges[:, 2], edges[:, 3]
+        for stop, start, row, piece in self.steps:
             upto[row, stop] = np.logaddexp(upto[row, stop], upto[row, start] + log_p[piece])
         return upto
 
@@ -92,8 +127,7 @@ class Lattice:
         rest = np.full(upto.shape, -np.inf)
         rest[np.arange(len(self.lengths)), self.lengths] = 0
         found = np.zeros(log_p.shape)
-        for edges in reversed(self.steps):
-            stop, start, row, piece = edges[0, 0], edges[0, 1], edges[:, 2], edges[:, 3]
+        for stop, start, row, piece in reversed(self.steps):
             after = log_p[piece] + rest[row, stop]
             rest[row, start] = np.logaddexp(rest[row, start], after)
             np.add.at(found, piece, counts[row] * np.exp(upto[row, start] + after - total[row]))
@@ -159,16 +193,13 @@ def train(documents: DataFrame, per_language: int = 500, rounds: int = 3, path:
 def word_scorer(model: Model, path: str) -> WordCache:
     """Encodes a word as its log-probability in each language and the number of its letters."""
     def encode(words: list[str]) -> list[bytes]:
-        runs = [LETTERS.findall(word) for word in words]
-        distinct = sorted({run for own in runs for run in own})
-        scores = np.zeros((len(distinct), len(model.languages) + 1), np.float32)
-        for part in batches_of(distinct):
-            lattice = Lattice([WORD_START + distinct[i] for i in part], path)
+        scores = np.zeros((len(words), len(model.languages) + 1), np.float32)
+        for part in batches_of(words):
+            lattice = Lattice([WORD_START + words[i] for i in part], path)
             scores[part, :-1] = lattice.totals(lattice.forward(model.log_p))
             scores[part, -1] = lattice.lengths - 1
-        at = {run: i for i, run in enumerate(distinct)}
-        return [scores[[at[run] for run in own]].sum(axis=0).tobytes() if len(own) != 1 else scores[at[own[0]]].tobytes()
-                for own in runs]
+        scores[[not word for word in words]] = 0  # what a text without a letter at its start or end begins or ends with
+        return [row.tobytes() for row in scores]
 
     return WordCache(encode)
 
@@ -176,19 +207,26 @@ def word_scorer(model: Model, path: str) -> WordCache:
 def predict(documents: DataFrame, model: Model, path: str | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the language's probability given the whole text, to ``documents``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
-    language. Only the column ``text`` is looked at.
+    Columns that already have these names are replaced. A text that is null or has no letter is ``und`` with
+    score 0, as is every text if the model knows no language. Only the column ``text`` is looked at.
     """
-    columns, width = documents.columns, len(model.languages) + 1
+    kept = [name for name in documents.columns if name not in ("lang_pred", "score")]
+    found = _predicted(documents.select(F.struct(*kept).alias("row")), model, path)
+    return found.select("row.*", "lang_pred", "score")
+
+
+def _predicted(rows: DataFrame, model: Model, path: str | None) -> DataFrame:
+    """Add lang_pred and score to rows of one column ``row``, a struct with a field ``text``."""
+    width = len(model.languages) + 1
     cache: list[WordCache] = []
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not cache:
             cache.append(word_scorer(model, vocabulary(path)))
         for batch in batches:
-            names, scores = [], []
-            for _, chunk in text_chunks(batch.column(columns.index("text"))):
-                for data in encode_texts(pc.ascii_split_whitespace(pc.utf8_lower(chunk)), cache[0]):
+            for start, chunk in text_chunks(pc.struct_field(batch.column(0), "text")):
+                names, scores = [], []
+                for data in encode_texts(pc.split_pattern_regex(pc.utf8_lower(chunk), NO_LETTERS), cache[0]):
                     sums = np.frombuffer(data, np.float32).reshape(-1, width).sum(axis=0, dtype=np.float64)
                     if width == 1 or not sums[-1]:
                         names.append(UNDETERMINED)
@@ -197,12 +235,11 @@ def predict(documents: DataFrame, model: Model, path: str | None = None) -> Data
                     logs = sums[:-1] + model.log_prior
                     names.append(model.languages[int(logs.argmax())])
                     scores.append(float(1 / np.exp(logs - logs.max()).sum()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             [*columns, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(chunk)), pa.array(names, pa.string()),
+                                                  pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
 
-    schema = StructType(documents.schema.fields + [
-        StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return documents.mapInArrow(scored, schema)
+    schema = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return rows.mapInArrow(scored, schema)
 
 
 def held_out() -> Column:
@@ -212,5 +249,5 @@ def held_out() -> Column:
 
 def keep_certain(documents: DataFrame, model: Model, least: float, path: str | None = None) -> DataFrame:
     """The rows of ``documents`` whose language is known with a probability of at least ``least``, with all columns."""
-    rows = documents.select(F.struct("*").alias("row"), "text")
-    return predict(rows, model, path).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")
+    found = _predicted(documents.select(F.struct("*").alias("row")), model, path)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")

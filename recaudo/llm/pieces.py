@@ -109,7 +109,7 @@ class PieceVocabulary:
 @lru_cache(maxsize=2)
 def loaded(path: str) -> tuple[PieceVocabulary, WordCache]:
     known = PieceVocabulary(path)
-    return known, WordCache(lambda words: [known.encode_word(word) for word in words])
+    return known, WordCache(lambda words: [known.encode_word(word) for word in words], 100_000)
 
 
 def encode(documents: DataFrame, path: str | None = None) -> DataFrame:

@@ -16,24 +16,27 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 8 << 20
 
 
-class WordCache(dict):
-    """Encoded words kept by one Python worker, at most ``limit`` of them.
+class WordCache:
+    """Encoded words kept by one Python worker: those of the last ``limit`` to twice as many different words.
 
-    Words beyond the limit are encoded again whenever a batch holds them, so the limit
-    bounds memory and never changes a result.
+    Once ``limit`` words are new, those not used since the last time are forgotten. They are encoded again
+    when they come back, so the limit bounds memory and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 600_000):
-        super().__init__()
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 50_000):
         self.encode, self.limit = encode, limit
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encoded(self, words: list[str]) -> list[bytes]:
-        found = list(map(self.get, words))
+        found = [self.recent.get(word) or self.older.get(word) for word in words]
         missing = [i for i, value in enumerate(found) if value is None]
         for i, value in zip(missing, self.encode([words[i] for i in missing]), strict=True):
             found[i] = value
-            if len(self) < self.limit:
-                self[words[i]] = value
+        for start in range(0, len(words), self.limit):
+            if len(self.recent) >= self.limit:
+                self.recent, self.older = {}, self.recent
+            self.recent.update(zip(words[start:start + self.limit], found[start:start + self.limit]))
         return found
 
 
