@@ -8,29 +8,42 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recaudo.llm.storage import shared_folder
+from recaudo.llm.words import text_chunks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's texts were split: contractions, then letters, numbers or signs behind a space, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts whose words are numbered together, in bytes. A longer text stands alone.
-PART_BYTES = 64 << 20
+PART_BYTES = 16 << 20
+#: Text that is cut into words at a time, in bytes.
+CHUNK_BYTES = 4 << 20
 #: Distinct words are dealt to at most so many slots.
 MOST_SLOTS = 4096
+#: Distinct words whose ids a task holds at a time.
+WORDS_AT_ONCE = 500_000
+#: Ids that a task decodes at a time, and those of one more text.
+IDS_AT_ONCE = 1 << 20
+#: A space between two words: what is before it and what follows are cut independently.
+LONE_SPACE = re.compile(r"(?<=[A-Za-z0-9])(?= [A-Za-z0-9])")
+LETTER, NUMBER, SIGN, SPACE, UNSEEN = range(5)
 
 
 def _vocabulary(path: str | None) -> str:
@@ -48,135 +61,188 @@ def _encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=_ranks(path), special_tokens={})
 
 
-@lru_cache(maxsize=1)
-def split_pattern() -> str:
-    """The split pattern for ``regex``, with letters and numbers as the encoder knows them.
+class WordSplitter:
+    """Cuts many texts at once where the split pattern cuts each of them.
 
-    The two libraries follow different versions of Unicode, so characters that only ``regex`` takes for letters or
-    numbers are moved to the signs. The encoder shows which it knows: with a vocabulary of single bytes, and of bytes
-    joined to a letter or number, it joins what it keeps in one word.
+    Every place follows from the kinds of a few neighbouring characters, so the cuts of whole columns of text are
+    numpy operations. The encoder itself shows which kind it takes a character for: with a vocabulary of single
+    bytes, and of bytes followed by a letter, a number or a sign, only characters of one kind become one id.
     """
-    def known(sign: bytes, points: list[int]) -> set[int]:
-        ranks = {bytes([i]): i for i in range(256)} | {bytes([i]) + sign: 256 + i for i in range(256)}
-        probe = tiktoken.Encoding("probe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        ids = np.array(probe.encode_ordinary("".join(f"{chr(i)}{sign.decode()}\n" for i in points)))
-        return set(np.array(points)[np.unique(np.cumsum(ids == ord("\n"))[ids >= 256])].tolist())
 
-    everything = "".join(chr(i) for i in range(128, sys.maxunicode + 1) if not 0xD800 <= i < 0xE000)
-    newer = set()
-    for kind, sign in ((r"\p{L}", b"a"), (r"\p{N}", b"1")):
-        points = [ord(char) for char in regex.findall(kind, everything)]
-        newer |= set(points) - known(sign, points)
-    if not newer:
-        return SPLIT
-    starts, stops = (sorted(i for i in newer if i + step not in newer) for step in (-1, 1))
-    signs = "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, stops, strict=True))
-    pattern = SPLIT.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]||[{signs}]]")
-    for kind in (r"\p{L}", r"\p{N}"):
-        pattern = pattern.replace(f" ?{kind}+", f" ?[{kind}--[{signs}]]+")
-    return f"(?V1){pattern}"
+    def __init__(self):
+        self.kinds = np.full(sys.maxunicode + 1, UNSEEN, np.uint8)
+        ascii_kinds = [LETTER if char.isalpha() else NUMBER if char.isdigit() else SPACE if char in " \t\n\v\f\r" else SIGN
+                       for char in map(chr, range(128))]
+        self.kinds[:128] = ascii_kinds
+        ranks = {bytes([i]): i for i in range(256)}
+        for sign in b"a1!":
+            ranks |= {bytes([i, sign]): len(ranks) + i for i in range(256)}
+        self.probe = tiktoken.Encoding("probe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _learn(self, points: np.ndarray) -> None:
+        ids = np.array(self.probe.encode_ordinary("".join(f"{char}a\n{char}1\n{char}!\n" for char in map(chr, points))))
+        joined = np.zeros((len(points), 3), bool)
+        joined.ravel()[np.cumsum(ids == ord("\n"))[ids >= 256]] = True
+        self.kinds[points] = np.where(joined.any(axis=1), joined.argmax(axis=1), SPACE)
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts (strings, none of them null), and how many words each text has."""
+        ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = (texts.buffers()[2] or pa.py_buffer(b""))[int(ends[0]):int(ends[-1])]
+        points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32)
+        at = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data)).astype(np.int32)
+        kind = self.kinds[points]
+        if (kind == UNSEEN).any():
+            self._learn(np.unique(points[kind == UNSEEN]))
+            kind = self.kinds[points]
+        text_starts = np.searchsorted(at, ends - ends[0])
+        first = np.zeros(len(at), bool)
+        first[text_starts] = True
+        cut = first.copy()
+        cut[1:-1] |= kind[1:] != kind[:-1]
+        # White space before a word: its last character stands apart, and a plain space goes with the word.
+        last = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~first[1:-1])
+        cut[last] = True
+        cut[last[points[last] == ord(" ")] + 1] = False
+        self._cut_contractions(points, first, cut)
+        starts = np.flatnonzero(cut[:-1])
+        words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(np.append(at[starts], at[-1])), data])
+        return words, np.diff(np.searchsorted(starts, text_starts))
+
+    @staticmethod
+    def _cut_contractions(points: np.ndarray, first: np.ndarray, cut: np.ndarray) -> None:
+        quotes = np.flatnonzero((points == ord("'")) & cut[:-1])
+        for ending in ("s", "t", "re", "ve", "m", "ll", "d"):
+            found = quotes[quotes + len(ending) < len(points)]
+            for i, char in enumerate(ending, 1):
+                found = found[(points[found + i] == ord(char)) & ~first[found + i]]
+            cut[found + 1] = False
+            cut[found + 1 + len(ending)] = True
+
+
+@lru_cache(maxsize=1)
+def splitter() -> WordSplitter:
+    return WordSplitter()
 
 
-def _to_bytes(**columns: pa.Array) -> bytes:
-    table, sink = pa.table(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(table)
-    return sink.getvalue().to_pybytes()
+def windows(text: str, size: int) -> Iterator[str]:
+    """``text`` in stretches of about ``size`` characters that split into the same words as the whole."""
+    start = 0
+    while start < len(text):
+        found = LONE_SPACE.search(text, start + size)
+        stop = found.start() if found else len(text)
+        yield text[start:stop]
+        start = stop
 
 
-def _from_bytes(data: bytes) -> pa.Table:
-    return pa.ipc.open_stream(data).read_all()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, compressed by the bytes' weight, as the upper bytes of most are zero."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def _pack_places(places: np.ndarray) -> bytes:
-    """Compressed by the bytes' weight, as the upper bytes of most numbers are zero."""
-    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
-def _unpack_places(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd") if n else b"", np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
+def _ends(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes, dtype=np.int64))
 
 
 def split_texts(documents: DataFrame, slots: int) -> DataFrame:
     """The texts cut into words: rows of two kinds, both with ``part``.
 
-    Texts of about ``PART_BYTES`` make a part, whose distinct words are numbered, frequent ones first. A text's row has
-    ``doc_id``, ``n_words`` and ``places``, the number of the word at each position, null for a null text. A row with a
-    ``slot`` holds those of the part's words, with their numbers, that a hash deals to this slot.
+    Texts of about ``PART_BYTES`` make a part, whose distinct words are numbered, frequent ones first. One row of a part
+    has its texts: ``doc_ids``, ``sizes`` (words of each text, null for a null text) and ``numbers``, that of the word at
+    each position. A row with a ``slot`` holds those of the part's words that a hash deals to this slot, joined, with
+    their numbers and sizes in bytes.
     """
-    pattern = split_pattern()
-
-    def rows(part: int, texts: list[tuple], numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(numbers), np.int64)
-        for _, places in texts:
-            counts += 0 if places is None else np.bincount(places, minlength=len(numbers))
-        order = np.argsort(-counts, kind="stable")
+    def rows(part: int, ids: list, sizes: list, places: list[np.ndarray], numbers: dict[str, int]) -> pa.RecordBatch:
+        places = np.concatenate([np.zeros(0, np.uint32), *places])
+        order = np.argsort(-np.bincount(places, minlength=len(numbers)), kind="stable")
         rank = np.empty(len(order), np.uint32)
         rank[order] = np.arange(len(order))
-        packed = [None if places is None else _pack_places(rank[places]) for _, places in texts]
-        slot = np.fromiter((zlib.crc32(word.encode()) % slots for word in numbers), np.int32, len(numbers))
-        words, used = pa.array(numbers, pa.string()), np.unique(slot)
-        blocks = [_to_bytes(number=pa.array(np.sort(rank[own])), word=words.take(pa.array(own[np.argsort(rank[own])])))
+        words = np.array([word.encode() for word in numbers], object)[order]
+        slot = np.fromiter((zlib.crc32(word) % slots for word in words), np.int32, len(words))
+        used = np.unique(slot).tolist()
+        blocks = [(_pack(own), _pack(np.array([len(word) for word in words[own]])), zstandard.compress(b"".join(words[own])))
                   for own in (np.flatnonzero(slot == i) for i in used)]
-        n, m = len(texts), len(used)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([part] * (n + m), pa.int64()), pa.array([doc_id for doc_id, _ in texts] + [None] * m, pa.int64()),
-            pa.array([len(p) if p is not None else 0 for _, p in texts] + [None] * m, pa.int64()),
-            pa.array(packed + [None] * m, pa.binary()), pa.array([None] * n + used.tolist(), pa.int32()),
-            pa.array([None] * n + blocks, pa.binary())], ["part", "doc_id", "n_words", "places", "slot", "words"])
+        packed, lengths, data = zip(*blocks) if blocks else ((), (), ())
+        none, n = [None] * len(used), 1 + len(used)
+        return pa.RecordBatch.from_arrays([
+            pa.array([part] * n, pa.int64()), pa.array([ids, *none], pa.list_(pa.int64())),
+            pa.array([sizes, *none], pa.list_(pa.int32())), pa.array([None, *used], pa.int32()),
+            pa.array([_pack(rank[places]), *packed], pa.binary()), pa.array([None, *lengths], pa.binary()),
+            pa.array([None, *data], pa.binary())], ["part", "doc_ids", "sizes", "slot", "numbers", "lengths", "words"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = regex.compile(pattern).findall
-        part, texts, numbers, size = None, [], {}, 0
+        part, ids, sizes, places, numbers, size = None, [], [], [], {}, 0
         for batch in batches:
-            for at, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                part, text = at if part is None else part, text.as_py()
-                places = None if text is None else np.array(
-                    [numbers.setdefault(word, len(numbers)) for word in find(text)], np.uint32)
-                texts.append((doc_id, places))
-                size += len(text or "")
+            for start, chunk in text_chunks(batch.column(2), CHUNK_BYTES):
+                part = batch.column(0)[start].as_py() if part is None else part
+                whole = chunk.fill_null("").cast(pa.string())
+                spans = [whole] if chunk.nbytes <= 2 * CHUNK_BYTES else (
+                    pa.array([span]) for text in whole for span in windows(text.as_py(), CHUNK_BYTES))
+                counts = []
+                for span in spans:
+                    words, n_words = splitter().split(span)
+                    found = words.dictionary_encode()
+                    known = np.array([numbers.setdefault(word, len(numbers)) for word in found.dictionary.to_pylist()], np.uint32)
+                    places.append(known[found.indices.to_numpy()])
+                    counts.append(n_words)
+                n_words = counts[0] if len(counts) == 1 else [sum(int(n.sum()) for n in counts)]
+                ids += batch.column(1).slice(start, len(chunk)).to_pylist()
+                sizes += [int(n) if there else None for n, there in zip(n_words, chunk.is_valid().to_pylist(), strict=True)]
+                size += chunk.nbytes
                 if size >= PART_BYTES:
-                    yield from rows(part, texts, numbers)
-                    part, texts, numbers, size = None, [], {}, 0
-        if texts:
-            yield from rows(part, texts, numbers)
+                    yield rows(part, ids, sizes, places, numbers)
+                    part, ids, sizes, places, numbers, size = None, [], [], [], {}, 0
+        if ids:
+            yield rows(part, ids, sizes, places, numbers)
 
     return documents.select(F.monotonically_increasing_id().alias("at"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        split, "part long, doc_id long, n_words long, places binary, slot int, words binary")
+        split, "part long, doc_ids array<long>, sizes array<int>, slot int, numbers binary, lengths binary, words binary")
 
 
 def encode_words(words: DataFrame, path: str | None = None) -> DataFrame:
-    """part and ids of the parts' words; equal words meet in one slot, where they are encoded once."""
+    """The ids of the parts' words: part, ``numbers`` of the words, ``sizes`` (ids of each word) and all ``ids``.
+
+    Equal words meet in one slot, where they are encoded once. A slot with more than ``WORDS_AT_ONCE`` distinct words
+    starts anew, which costs time and no memory.
+    """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, now, known = _encoder(_vocabulary(path)).encode_ordinary, None, {}
         for batch in batches:
-            for part, slot, data in zip(*(column.to_pylist() for column in batch.columns)):
-                if slot != now:
+            for part, slot, numbers, lengths, data in zip(*(column.to_pylist() for column in batch.columns)):
+                if slot != now or len(known) > WORDS_AT_ONCE:
                     now, known = slot, {}
-                block = _from_bytes(data)
-                own = block.column("word").to_pylist()
-                known.update((word, encode(word)) for word in own if word not in known)
-                ids = pa.array([known[word] for word in own], pa.list_(pa.int32()))
+                ends, joined = _ends(_unpack(lengths)).tolist(), zstandard.decompress(data)
+                own = [joined[a:b] for a, b in pairwise(ends)]
+                known.update((word, array("I", encode(word.decode()))) for word in own if word not in known)
+                sizes = np.array([len(known[word]) for word in own])
+                ids = np.frombuffer(b"".join(known[word] for word in own), np.uint32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part]), pa.array([_to_bytes(number=block.column("number"), ids=ids)])], ["part", "ids"])
+                    [pa.array([part]), *(pa.array([value], pa.binary()) for value in (numbers, _pack(sizes), _pack(ids)))],
+                    ["part", "numbers", "sizes", "ids"])
 
-    return words.select("part", "slot", "words").repartition("slot").sortWithinPartitions("slot").mapInArrow(
-        encoded, "part long, ids binary")
+    return words.select("part", "slot", "numbers", "lengths", "words").repartition("slot").sortWithinPartitions(
+        "slot").mapInArrow(encoded, "part long, numbers binary, sizes binary, ids binary")
 
 
-def _joined(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """doc_id and ids of a part's texts, from the places of their words and the words' ids."""
-    known = pa.concat_tables([_from_bytes(data) for data in words.column("ids").to_pylist()] or [
-        pa.table({"number": pa.array([], pa.uint32()), "ids": pa.array([], pa.list_(pa.int32()))})])
-    by_number = known.sort_by("number").column("ids").combine_chunks()
-    found = [None if places is None else by_number.take(pa.array(_unpack_places(places, n))).flatten()
-             for places, n in zip(texts.column("places").to_pylist(), texts.column("n_words").to_pylist(), strict=True)]
-    ends = np.cumsum([0, *(0 if ids is None else len(ids) for ids in found)])
-    whole = pa.concat_arrays([pa.array([], pa.int32()), *(ids for ids in found if ids is not None)])
-    missing = pa.array([ids is None for ids in found], pa.bool_())
-    return pa.table({"doc_id": texts.column("doc_id"),
-                     "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), whole, mask=missing)})
+def _joined(parts: pa.Table, words: pa.Table) -> pa.Table:
+    """doc_id and ids of a part's texts, from the numbers of their words and the words' ids."""
+    if not len(parts):
+        return pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
+    numbers, sizes, ids = (np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words.column(name).to_pylist())])
+                           for name in ("numbers", "sizes", "ids"))
+    known = pa.ListArray.from_arrays(pa.array(_ends(sizes), pa.int32()), pa.array(ids.view(np.int32)))
+    row = np.empty(len(numbers), np.int32)
+    row[numbers] = np.arange(len(numbers))
+    by_word = known.take(pa.array(row[_unpack(parts.column("numbers")[0].as_py())]))
+    n_words = parts.column("sizes").combine_chunks().flatten()
+    ends = by_word.offsets.to_numpy()[_ends(pc.fill_null(n_words, 0).to_numpy())]
+    return pa.table({"doc_id": parts.column("doc_ids").combine_chunks().flatten(),
+                     "ids": pa.ListArray.from_arrays(pa.array(ends), by_word.values, mask=pc.is_null(n_words))})
 
 
 def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
@@ -187,12 +253,12 @@ def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark, name = documents.sparkSession, f"split_texts_{uuid.uuid4().hex}"
     buckets = 2 * (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
-    (split_texts(documents, min(8 * buckets, MOST_SLOTS)).write.format("parquet").option(
+    (split_texts(documents, min(buckets, MOST_SLOTS)).write.format("parquet").option(
         "path", shared_folder(spark, "split-texts")).bucketBy(min(buckets, 100_000), "part").saveAsTable(name))
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # the files stay; only the catalog's entry goes
     words = encode_words(stored.where("slot IS NOT NULL"), path)
-    texts = stored.where("slot IS NULL").select("part", "doc_id", "n_words", "places")
+    texts = stored.where("slot IS NULL").select("part", "doc_ids", "sizes", "numbers")
     return texts.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(_joined, "doc_id long, ids array<int>")
 
 
@@ -204,15 +270,17 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = _ranks(_vocabulary(path))
         by_id = pa.array(sorted(ranks, key=ranks.get), pa.large_binary())
-        for batch in batches:
-            column = batch.column(1)
-            joined = by_id.take(column.flatten())
-            ends = np.concatenate(([0], np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False))))
-            counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-            bounds = ends[np.concatenate(([0], np.cumsum(counts)))].astype(np.int32)
-            texts = pa.Array.from_buffers(pa.binary(), len(column), [
-                pc.is_valid(column).buffers()[1], pa.py_buffer(bounds), joined.buffers()[2]]) if len(joined) else pa.array(
-                [b"" if there else None for there in pc.is_valid(column).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "decoded"])
+        for whole in batches:
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(whole.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            stops = np.unique(np.append(np.searchsorted(ends, np.arange(IDS_AT_ONCE, ends[-1], IDS_AT_ONCE)), len(ends)))
+            for start, stop in pairwise([0, *stops[stops > 0].tolist()]):
+                batch = whole.slice(start, stop - start)
+                counts = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+                joined = by_id.take(batch.column(1).flatten())
+                bounds = np.frombuffer(joined.buffers()[1] or bytes(8), np.int64)[_ends(counts)].tolist()
+                data = joined.buffers()[2] or pa.py_buffer(b"")
+                texts = [data[a:b].to_pybytes() if there else None
+                         for there, (a, b) in zip(pc.is_valid(batch.column(1)).to_pylist(), pairwise(bounds), strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, decoded binary")
