@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-#: Shingles in a window, and how far the next one starts. Every shingle lies in two windows.
+#: Shingles in a window, and how far the next one starts. Every shingle lies in two windows, so the first one starts before the text.
 WINDOW, STEP = 4, 2
 #: A notice of one shingle is a window's minimum in a given band with a chance of 0.42, counting both
 #: windows, so 20 bands miss it with a chance of 2 in 100,000. Longer notices have more chances.
@@ -121,7 +121,7 @@ def find_passages(documents: DataFrame, known: Sequence[tuple[int, str, list[int
     # A window agrees with a notice in a band only if it holds the notice's smallest shingle of that band.
     smallest = F.array(*[F.lit(h) for h in sorted({m ^ _band_keys()[band] for band, _, m in minima})])
     texts = documents.select("doc_id", shingles(F.col("text")).alias("hashes")).where(F.arrays_overlap("hashes", smallest))
-    windows = texts.select("doc_id", "hashes", F.explode(F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(STEP))).alias("at"))
+    windows = texts.select("doc_id", "hashes", F.explode(F.sequence(F.lit(-STEP), F.size("hashes") - 1, F.lit(STEP))).alias("at"))
     inside = [F.get("hashes", F.col("at") + i) for i in range(WINDOW)]
     least = [F.least(*[h.bitwiseXOR(F.lit(key)) for h in inside]) for key in _band_keys()]
     hit = F.lit(False)
@@ -138,4 +138,4 @@ def find_passages(documents: DataFrame, known: Sequence[tuple[int, str, list[int
              .groupBy("doc_id", "at", "license").agg(F.max("containment").alias("containment")))
     near = Window.partitionBy("doc_id").orderBy("at").rangeBetween(-WINDOW, WINDOW)
     return found.withColumn("_best", F.max("containment").over(near)).where("containment = _best").select(
-        "doc_id", "license", "containment", F.col("at").alias("word"))
+        "doc_id", "license", "containment", F.greatest("at", F.lit(0)).alias("word"))
