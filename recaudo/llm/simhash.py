@@ -178,11 +178,12 @@ def near_duplicates(documents: DataFrame, shingle: int, distance: int) -> DataFr
 def one_of_each(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
     """``documents`` with one row left of each group of near duplicates: the one with the smallest doc_id.
 
-    Of rows with an equal doc_id one stays; rows without a doc_id all stay. Only the ids of the rows
-    to drop are joined, which are fewer than those to keep.
+    Rows with an equal doc_id are one document: one of them stays, unless each is a near duplicate of an earlier
+    document. Rows without a doc_id all stay. Only the ids of the rows to drop are joined, which are fewer than
+    those to keep.
     """
     found = stored(near_duplicates(documents, shingle, distance), "classes")
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
+    dropped = found.groupBy("doc_id").agg(F.every(F.expr("doc_id <> component_id")).alias("copy")).where("copy")
     kept = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
     repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
     if repeated.isEmpty():
