@@ -45,8 +45,8 @@ def token_files_job(spark: SparkSession, root: str) -> DataFrame:
     path = shared_folder(spark, "token-files")
     token_files.write_token_files(read(spark, root, "documents"), path)
     found = token_files.read_token_files(spark, path).select(
-        "position", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    return token_files.with_starts(found).select("doc_id", "start", F.col("n_tokens").cast("long"), "ids_crc32")
+        "position", "doc_id", F.col("n_tokens").cast("long"), F.crc32("ids").alias("ids_crc32"))
+    return found.join(token_files.read_starts(spark, path), "position").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def quality_job(spark: SparkSession, root: str) -> DataFrame:

@@ -87,9 +87,9 @@ def pack_words(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     target, chosen = (np.cumsum(n_words) - n_words)[rows] + order, selector[rows, starts]
     for s, (count, width) in enumerate(PACKINGS, 1):
         own = chosen == s
-        row, start = rows[own], starts[own]
-        words[target[own]] = reduce(np.bitwise_or, (laid[row, start + i] << np.uint64(i * width) for i in range(count)),
-                                    np.uint64(s << 60))
+        first = rows[own] * laid.shape[1] + starts[own]
+        words[target[own]] = reduce(np.bitwise_or, (laid.ravel().take(first + i) << np.uint64(i * width)
+                                                    for i in range(count)), np.uint64(s << 60))
     escaped = chosen == 0
     words[target[escaped] + 1] = laid[rows[escaped], starts[escaped]]
     return words, n_words, blocks
@@ -170,6 +170,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         unpacked, "position long, doc_id long, n_tokens int, ids binary")
 
 
+def read_starts(spark: SparkSession, path: str) -> DataFrame:
+    """position and start of every document in ``path``, from the stored numbers of ids: no ids are decoded."""
+    return with_starts(spark.read.schema(SCHEMA).parquet(path).select("position", "n_tokens")).select("position", "start")
+
+
 def with_starts(documents: DataFrame) -> DataFrame:
     """Add ``start``: the ids of all documents before each one in the files.
 

@@ -20,6 +20,8 @@ from recaudo.llm.words import WordCache, encode_texts, text_chunks
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 WORD_END = "</w>"
+#: Texts whose distinct words are encoded together, in bytes.
+CHUNK_BYTES = 16 << 20
 
 
 class WordTokenizer:
@@ -36,29 +38,30 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
+        self.plain = WordCache(self.encode_plain, 350_000)
         self.tails: dict[str, bytes] = {}
 
     def encode_one(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode_plain(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return [self.encode_one(word) for word in words]
-        data, stops = ids.tobytes(), (4 * ends).tolist()
-        return [data[a:b] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
+        parts, found = [words[i:i + 256] for i in range(0, len(words), 256)], []
+        for part, encoding in zip(parts, self.tokenizer.encode_batch_fast(
+                [" ".join(part) for part in parts], add_special_tokens=False), strict=True):
+            ids = np.array(encoding.ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(part):
+                found += map(self.encode_one, part)
+                continue
+            data, stops = ids.tobytes(), (4 * ends).tolist()
+            found += [data[a:b] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
+        return found
 
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
         stems = [word.rstrip(string.punctuation) for word in words]
-        plain = sorted({stem for stem in stems if stem.isalpha()})
-        known: dict[str, bytes] = {}
-        for i in range(0, len(plain), 256):
-            part = plain[i:i + 256]
-            known.update(zip(part, self.encode_plain(part), strict=True))
+        plain = list({stem for stem in stems if stem.isalpha()})
+        known = dict(zip(plain, self.plain.encoded(plain), strict=True))
         return [known[stem] + self.tail(word[len(stem):]) if stem in known else self.encode_one(word)
                 for word, stem in zip(words, stems, strict=True)]
 
@@ -72,13 +75,13 @@ class WordTokenizer:
 
 @lru_cache(maxsize=2)
 def word_cache(path: str) -> WordCache:
-    return WordCache(WordTokenizer(path).encode)
+    return WordCache(WordTokenizer(path).encode, 250_000)
 
 
 def encoded(texts: pa.Array, tokenizer: str | None) -> Iterator[tuple[int, memoryview]]:
     """(row number, ids) of each text; ``tokenizer`` is the vocabulary's file, else the one in TOKENIZER_DIR."""
     cache = word_cache(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    for start, chunk in text_chunks(texts):
+    for start, chunk in text_chunks(texts, CHUNK_BYTES):
         yield from enumerate(encode_texts(pc.ascii_split_whitespace(chunk), cache), start)
 
 

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -182,6 +183,12 @@ def test_one_of_each_near_duplicate_stays(documents):
     assert kept.count(9) == 1 and 10 not in kept and 11 in kept
 
 
+def test_a_text_is_not_lost_with_a_copy_that_shares_its_id(spark):
+    one, other = prose(1, 60), prose(2, 60)
+    documents = spark.createDataFrame([(1, one), (5, one), (5, other), (6, one)], "doc_id long, text string")
+    assert sorted(row["doc_id"] for row in simhash.one_of_each(documents, 4, 4).collect()) == [1, 5]
+
+
 def test_language_of_held_out_texts(spark, empty):
     """Two invented languages that differ in their syllables."""
     pick = random.Random(3)
@@ -190,10 +197,12 @@ def test_language_of_held_out_texts(spark, empty):
             for i, lang in enumerate(["aa", "bb"] * 40)]
     documents = spark.createDataFrame(rows, DOCUMENT)
     model = language.train(documents.where(~language.held_out()))
-    found = language.predict(documents.where(language.held_out()).drop("score"), model).collect()
+    found = language.predict(documents.where(language.held_out()), model).collect()
+    assert found[0].asDict().keys() == {*documents.columns, "lang_pred", "score"} and len(found[0]) == len(documents.columns) + 1
     assert found and all(row["lang"] == row["lang_pred"] and 0.5 < row["score"] <= 1 for row in found)
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ## 4"), (4, "theing" * 3000)], "doc_id long, text string")
-    assert {r["doc_id"]: r["lang_pred"] for r in language.predict(odd, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "aa"}
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ## 4"), (4, "theing" * 3000), (5, "½ ² Ⅷ")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.predict(odd, model).collect()} == {
+        1: "und", 2: "und", 3: "und", 4: "aa", 5: "und"}
     nothing = language.train(empty)
     assert {row["lang_pred"] for row in language.predict(odd, nothing).collect()} == {"und"}
     assert language.keep_certain(documents, model, 0.5).columns == documents.columns
@@ -201,7 +210,8 @@ def test_language_of_held_out_texts(spark, empty):
 
 def test_all_cuts_of_a_word_are_summed():
     path = language.vocabulary(None)
-    known, _ = language.pieces(path)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    known = {model.id_to_piece(i): i for i in range(model.get_piece_size()) if not model.is_byte(i)}
     log_p = np.log(np.random.default_rng(1).random((max(known.values()) + 2, 2)))
 
     def total(word: str) -> np.ndarray:
@@ -227,6 +237,13 @@ def test_license_notices_are_found_in_long_texts(spark, empty):
     assert licenses.find_notices(empty).count() == 0
 
 
+def test_license_notices_that_open_a_text_are_found(spark):
+    """A notice of one shingle has the fewest chances to be found; what follows it decides."""
+    documents = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("Released under the MIT License "), F.concat_ws(" ", *[F.hex(F.hash("id", F.lit(i))) for i in range(9)])).alias("text"))
+    assert licenses.find_notices(documents).count() >= 19_990
+
+
 def test_short_license_notices_are_found_word_for_word(spark):
     rows = [(1, "All rights reserved."), (2, f"{prose(1, 30)}\n(c) Nobody. ALL RIGHTS\nRESERVED"), (3, "all rights are reserved"),
             (4, "overall rights reserved"), (5, None), (6, "Released under the MIT License. All rights reserved.")]

@@ -9,8 +9,8 @@ import re
 import string
 from collections import Counter
 
+import pyarrow as pa
 import pytest
-import regex
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -149,9 +149,23 @@ def test_byte_pairs_equal_whole_text_encoding_and_decode_exactly(documents, rows
 
 
 def test_words_split_as_the_encoder_splits_them():
-    """Every character next to a letter, a number, a sign and white space."""
-    find, encode = regex.compile(byte_pairs.split_pattern()).findall, byte_pairs._encoder(byte_pairs._vocabulary(None)).encode_ordinary
+    """Every character next to a letter, a number, a sign and white space, and all orders of difficult ones."""
+    encode = byte_pairs._encoder(byte_pairs._vocabulary(None)).encode_ordinary
     pick, points = random.Random(3), [i for i in range(0x110000) if not 0xD800 <= i < 0xE000]
-    for start in range(0, len(points), 10_000):
-        text = "".join(chr(i) + pick.choice(["a", "1", "!", " ", ""]) for i in points[start:start + 10_000])
-        assert [i for word in find(text) for i in encode(word)] == encode(text)
+    texts = ["".join(chr(i) + pick.choice(["a", "1", "!", " ", ""]) for i in points[start:start + 10_000])
+             for start in range(0, len(points), 10_000)]
+    difficult = [*"  \n\t''slmdra1½é!", "  ", "re", "ve", "ll", "\x85", "\u3000", "\x1c"]
+    texts += ["".join(pick.choices(difficult, k=pick.randint(0, 14))) for _ in range(20_000)]
+    words, sizes = byte_pairs.splitter().split(pa.array(texts))
+    words, at = words.to_pylist(), 0
+    for text, size in zip(texts, sizes, strict=True):
+        own, at = words[at:at + size], at + size
+        assert "".join(own) == text and [i for word in own for i in encode(word)] == encode(text)
+
+
+def test_long_texts_split_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "CHUNK_BYTES", 100)
+    text = "it's  a long\n\n text, isn't it? " * 40 + "x" * 900 + " 12 "
+    assert "".join(byte_pairs.windows(text, 100)) == text and len(list(byte_pairs.windows(text, 100))) > 5
+    found = byte_pairs.encode(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found["ids"] == byte_pairs._encoder(byte_pairs._vocabulary(None)).encode_ordinary(text)
