@@ -22,6 +22,7 @@ from recaudo.functions import cleaning as C
 from recaudo.operators import quality as Q
 from recaudo.operators.history import newer_than_target, upsert
 from recaudo.operators.rows import top_per_key
+from recaudo.sources.landing import normalized_header
 from recaudo.sources.tables import load
 
 DEFAULT_RUN_TS = "2024-04-01 08:00:00"
@@ -76,13 +77,6 @@ def normalize_header(name: str) -> str:
     return s.lower()
 
 
-def normalize_header_col(c: Column) -> Column:
-    """The same rule as ``normalize_header`` as a Spark expression."""
-    s = F.regexp_replace(F.trim(c), r"\s+", "_")
-    s = F.regexp_replace(s, r"[^\p{L}\p{N}_]+", "_")
-    return F.lower(s)
-
-
 def key_column(names: Sequence[str]) -> str | None:
     """The call-id column of an export: 'uniqueid', else the first fallback name present."""
     normalized = [normalize_header(n) for n in names]
@@ -100,7 +94,7 @@ def header_map(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
         key = key_column(names)
         rows += [(table, n, n == key) for n in names]
     base = spark.createDataFrame(rows, "source_table string, header string, key_column boolean")
-    return base.select("source_table", "header", normalize_header_col(F.col("header")).alias("normalized"),
+    return base.select("source_table", "header", normalized_header(F.col("header")).alias("normalized"),
                        "key_column")
 
 
@@ -197,8 +191,11 @@ def ingest_by_day(detail: DataFrame, campaigns: DataFrame) -> DataFrame:
     ``fecha_carga`` is D 08:00:00, the run time of day D's load. Calls whose detail
     and campaign rows sit in files of different days are not paired.
     """
-    d = _detail_side(detail)
-    c = _campaign_side(campaigns)
+    return pair_by_day(_detail_side(detail), _campaign_side(campaigns))
+
+
+def pair_by_day(d: DataFrame, c: DataFrame) -> DataFrame:
+    """Raw calls from the detail rows (``__day``) and campaign rows (``report_day``, ``__uid``) of the same day."""
     joined = d.join(c, (d["uniqueid"] == c["__uid"]) & (d["__day"] == c["report_day"]), "inner")
     run_ts = F.to_timestamp(F.concat(F.col("__day").cast("string"), F.lit(" 08:00:00")))
     return _raw_select(joined, run_ts)

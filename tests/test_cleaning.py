@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recaudo.functions import cleaning as C
 from recaudo.plans import calls
+from recaudo.sources.landing import normalized_header
 
 
 def one_col(spark, values, rule, kind="string"):
@@ -87,7 +88,7 @@ def test_labels(spark):
     ("Tipo de atención", "tipo_de_atención"), ("  uniqueid ", "uniqueid")])
 def test_header_rule(spark, header, want):
     assert calls.normalize_header(header) == want
-    assert one_col(spark, [header], calls.normalize_header_col) == [want]
+    assert one_col(spark, [header], normalized_header) == [want]
 
 
 def test_key_column_fallbacks():
