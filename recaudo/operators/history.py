@@ -85,3 +85,15 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], c
     """Add the previous row's value of each column, per key; NULL on the first row."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumns({out: F.lag(src).over(w) for out, src in cols.items()})
+
+
+def scd2_extend(history: DataFrame | None, snapshots: DataFrame, key: str, updated_at: str) -> DataFrame:
+    """Apply any number of deliveries, all later than the history's versions, in one pass.
+
+    The open versions and the new rows of their keys form a history of their own; closed versions stay as they are.
+    """
+    if history is None:
+        return scd2_backfill(snapshots, key, updated_at)
+    open_ = history.where("valid_to IS NULL").drop("valid_from", "valid_to")
+    return history.where("valid_to IS NOT NULL").unionByName(
+        scd2_backfill(open_.unionByName(snapshots.select(*open_.columns)), key, updated_at))

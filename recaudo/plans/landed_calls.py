@@ -7,6 +7,8 @@ its own file.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,30 +73,27 @@ def merged_calls(files: DataFrame, exports: DataFrame) -> DataFrame:
     return calls.pair_by_day(d, c)
 
 
-def load_landed_calls(files: DataFrame, store: str) -> tuple[DataFrame, int]:
-    """Load all days later than the stored mart's latest; returns the mart and the raw table's row count.
+def latest_day(mart: DataFrame | None) -> date | None:
+    """The last day that was loaded into the mart."""
+    return mart.agg(F.max(F.to_date(F.substring("fecha_carga", 1, 10)))).first()[0] if mart is not None else None
+
+
+def load_days(raw: DataFrame, store: str) -> tuple[DataFrame, int]:
+    """Load the raw calls of all days later than the stored mart's latest; returns the mart and the raw table's row count.
 
     Below ``store``: ``backup`` and ``csv`` (UTF-8 with a header) have one folder a day, ``raw_calls`` the latest
     day's rows, ``mart`` the mart's versions. Days that are loaded again replace only their own folders, so a run
     that was broken off can be repeated; a run without new days changes nothing.
     """
-    spark, store = files.sparkSession, store.rstrip("/")
-    use_utc(spark)
+    spark, store = raw.sparkSession, store.rstrip("/")
     versions = Versioned(spark, f"{store}/mart")
-    mart, backup = versions.current(), f"{store}/backup"
-    exports = newest_exports(files)
-    if mart is not None:
-        last = mart.agg(F.max(F.to_date(F.substring("fecha_carga", 1, 10))).alias("last"))
-        exports = exports.join(F.broadcast(last), F.col("last").isNull() | (F.col("day") > F.col("last"))).drop("last")
-    exports = stored(exports)
-    if mart is not None and exports.isEmpty():
-        return mart, stored_rows(spark, f"{store}/raw_calls")
-
-    raw = merged_calls(files, exports).withColumn("run_day", F.to_date("fecha_carga"))
-    (raw.repartitionByRange("run_day", "uniqueid").sortWithinPartitions("run_day", "uniqueid").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_day").parquet(backup))
-    days = exports.select(F.col("day").alias("run_day")).distinct()
-    loaded = spark.read.schema(raw.schema).parquet(backup).join(F.broadcast(days), "run_day", "left_semi")
+    mart = versions.current()
+    last = latest_day(mart)
+    new = F.lit(True) if last is None else F.col("run_day") > F.lit(last)
+    raw = raw.withColumn("run_day", F.to_date("fecha_carga"))
+    (raw.where(new).repartitionByRange("run_day", "uniqueid").sortWithinPartitions("run_day", "uniqueid").write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_day").parquet(f"{store}/backup"))
+    loaded = spark.read.schema(raw.schema).parquet(f"{store}/backup").where(new)
     if mart is not None and loaded.isEmpty():
         return mart, stored_rows(spark, f"{store}/raw_calls")
     (loaded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_FORMAT)
@@ -106,6 +105,14 @@ def load_landed_calls(files: DataFrame, store: str) -> tuple[DataFrame, int]:
     return versions.write(calls.mart_upsert(mart, batch)), stored_rows(spark, f"{store}/raw_calls")
 
 
+def load_landed_calls(files: DataFrame, store: str) -> tuple[DataFrame, int]:
+    """``load_days`` of the landed files; files of days that the mart has are not read."""
+    use_utc(files.sparkSession)
+    last = latest_day(Versioned(files.sparkSession, f"{store.rstrip('/')}/mart").current())
+    exports = newest_exports(files)
+    return load_days(merged_calls(files, stored(exports if last is None else exports.where(F.col("day") > F.lit(last)))), store)
+
+
 def stored_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count() if exists(spark, path) else 0
 

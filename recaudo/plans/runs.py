@@ -5,9 +5,9 @@ delivery has been applied in date order. The functions here are the production
 form: each call takes one delivery, reads the stored tables, and writes their next
 state. Append-only tables (ledgers) are appended to, laid out by delivery day and
 sorted by key inside each file; tables that change (history, current tables, fact
-tables, customers) are written as numbered versions, each computed from the one
-before, so a failed run leaves the previous version in place and a replayed run
-rewrites the same version.
+tables, customers, keys) are cut into buckets by key, of which a run rewrites only
+those with changed rows. A failed run leaves a table as it was, and a replayed run
+changes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from recaudo.operators.history import newer_than_target, scd2_apply, upsert
 from recaudo.operators.rows import greatest_first, top_per_key
 from recaudo.plans import bank, coop
 from recaudo.session import stored
-from recaudo.sources.versions import Versioned, exists
+from recaudo.sources.buckets import Bucketed
+from recaudo.sources.versions import exists
 
 
 def append_ledger(spark: SparkSession, path: str, rows: DataFrame, ts: str, key: str) -> DataFrame:
@@ -38,7 +39,7 @@ def append_ledger(spark: SparkSession, path: str, rows: DataFrame, ts: str, key:
 
 def stored_tables(spark: SparkSession, store: str, names: list[str]) -> dict[str, DataFrame]:
     """The ledger and the newest versions of the named tables under ``store``, as they are."""
-    tables = {name: Versioned(spark, f"{store}/{name}").current() for name in names}
+    tables = {name: Bucketed(spark, f"{store}/{name}", []).current() for name in names}
     return {"ledger": spark.read.parquet(f"{store}/ledger").drop("ledger_day"), **tables}
 
 
@@ -65,14 +66,14 @@ def bank_delivery_run(spark: SparkSession, store: str, collections_raw: DataFram
         "ESTADO_CONVENIO", F.col("ESTADO_CONVENIO").cast("double"))
     port = stored(bank.portfolio(col, agr, spark))
 
-    history_t = Versioned(spark, f"{store}/history")
+    history_t = Bucketed(spark, f"{store}/history", ["CEDULA"])
     if is_outdated(history_t.current(), port, "TIME_STAMP"):
         return stored_tables(spark, store, ["history", "current", "fee_detail"])
     ledger = append_ledger(spark, f"{store}/ledger", bank.ledger_rows(port), "TIME_STAMP", "CEDULA")
-    history = history_t.write(scd2_apply(history_t.current(), bank.snapshot_rows(port), "CEDULA", "TIME_STAMP")
-                              .select(*bank.PORTFOLIO_COLUMNS, "valid_from", "valid_to"))
+    history = history_t.change(newer_than_target(bank.snapshot_rows(port), history_t.current(), "TIME_STAMP"),
+                               lambda old, new: scd2_apply(old, new, "CEDULA", "TIME_STAMP"))
 
-    current_t = Versioned(spark, f"{store}/current")
+    current_t = Bucketed(spark, f"{store}/current", ["CEDULA"])
     previous = current_t.current()
     fresh = newer_than_target(history, previous, "TIME_STAMP")
     newest = top_per_key(fresh, ["CEDULA"], [F.col("TIME_STAMP").desc()] + greatest_first(bank.PORTFOLIO_COLUMNS))
@@ -86,10 +87,11 @@ def bank_delivery_run(spark: SparkSession, store: str, collections_raw: DataFram
                .withColumn("ESTADO_CONVENIO", F.when(F.col("__today").isNull() & (F.col("__any_null") == 0),
                                                      F.lit(0.0)).otherwise(F.col("ESTADO_CONVENIO")))
                .select(*bank.CURRENT_COLUMNS))
-    current = current_t.write(current)
+    current = current_t.update(current)
 
-    detail_t = Versioned(spark, f"{store}/fee_detail")
-    detail = detail_t.write(upsert(detail_t.current(), bank.fee_detail(history), ["CEDULA", "TIME_STAMP"]))
+    # A payment follows from a debtor's own earlier balances, so only delivered debtors' rows can be new.
+    delivered = history.join(today, history["CEDULA"] == today["__today"], "left_semi")
+    detail = Bucketed(spark, f"{store}/fee_detail", ["CEDULA", "TIME_STAMP"]).update(bank.fee_detail(delivered))
     return {"ledger": ledger, "history": history, "current": current, "fee_detail": detail}
 
 
@@ -104,14 +106,14 @@ def coop_delivery_run(spark: SparkSession, store: str, master: DataFrame, delive
     store = store.rstrip("/")
     base = stored(coop.base(master, delivery_raw))
 
-    history_t = Versioned(spark, f"{store}/history")
+    history_t = Bucketed(spark, f"{store}/history", ["UNIQUE_ID"])
     if is_outdated(history_t.current(), base, "TIME_STAMP"):
         return stored_tables(spark, store, ["history", "current", "customers", "keys"])
     ledger = append_ledger(spark, f"{store}/ledger", coop.ledger(base), "TIME_STAMP", "UNIQUE_ID")
-    history = history_t.write(scd2_apply(history_t.current(), coop.snapshot_rows(base), "UNIQUE_ID", "TIME_STAMP")
-                              .select(*coop.BASE_COLUMNS, "valid_from", "valid_to"))
+    history = history_t.change(newer_than_target(coop.snapshot_rows(base), history_t.current(), "TIME_STAMP"),
+                               lambda old, new: scd2_apply(old, new, "UNIQUE_ID", "TIME_STAMP"))
 
-    current_t = Versioned(spark, f"{store}/current")
+    current_t = Bucketed(spark, f"{store}/current", ["UNIQUE_ID"])
     previous = current_t.current()
     order = [F.col("RESPOND").desc_nulls_last(), F.col("TIME_STAMP").desc()] + greatest_first(coop.BASE_COLUMNS)
     candidates = top_per_key(history, ["UNIQUE_ID"], order).select(*coop.BASE_COLUMNS)
@@ -124,17 +126,9 @@ def coop_delivery_run(spark: SparkSession, store: str, master: DataFrame, delive
                .withColumn("RESPOND", F.when(gone, F.lit(0)).otherwise(F.col("RESPOND")).cast("int"))
                .withColumn("CAMPANA", F.when(gone, F.lit(0)).otherwise(F.col("CAMPANA")).cast("long"))
                .select(*coop.BASE_COLUMNS))
-    current = current_t.write(current)
-
-    customers_t = Versioned(spark, f"{store}/customers")
-    customers = customers_t.write(upsert(customers_t.current(), coop.customers(master, delivery_raw, run_ts),
-                                         ["tarjeta_dig_str"], add_new_columns=True))
-
-    keys_t = Versioned(spark, f"{store}/keys")
-    prev_keys = keys_t.current()
-    new_keys = coop.keys(delivery_raw)
-    all_keys = new_keys if prev_keys is None else prev_keys.unionByName(new_keys).distinct()
-    keys = keys_t.write(all_keys.repartitionByRange("CEDULA", "TARJETA_DIG").sortWithinPartitions("CEDULA", "TARJETA_DIG"))
+    current = current_t.update(current)
+    customers = Bucketed(spark, f"{store}/customers", ["tarjeta_dig_str"]).update(coop.customers(master, delivery_raw, run_ts))
+    keys = Bucketed(spark, f"{store}/keys", ["CEDULA", "TARJETA_DIG"]).update(coop.keys(delivery_raw))
     return {"ledger": ledger, "history": history, "current": current, "customers": customers, "keys": keys}
 
 
