@@ -40,6 +40,7 @@ class PieceVocabulary:
         ranked = sorted((i for i in range(size) if i not in left_out), key=lambda i: -model.get_score(i))
         self.pieces = {names[i]: (-math.log(rank), i) for rank, i in enumerate(ranked, 2)}
         self.longest = max(map(len, self.pieces))
+        self.beginnings = {name[:stop]: () for name in self.pieces for stop in range(1, len(name))} | self.pieces
         self.unknown = -math.log(len(ranked)) - 10
         text = {i: bytes([byte]) for byte, i in self.bytes.items()}
         self.text = pa.array([b"" if i in special else text.get(i, names[i].replace(WORD_START, " ").encode())
@@ -55,15 +56,17 @@ class PieceVocabulary:
         """
         ids, done = [], 0
         score, back = {0: 0.0}, {}
-        for stop in range(1, len(text) + 1):
-            best = None
-            for start in range(max(done, stop - self.longest), stop):
-                found = self.pieces.get(text[start:stop])
-                if found and (best is None or score[start] + found[0] > best[0]):
-                    best = (score[start] + found[0], start, found[1])
-            if best is None or (text[stop - 1] not in self.pieces and score[stop - 1] + self.unknown > best[0]):
-                best = (score[stop - 1] + self.unknown, stop - 1, None)
-            score[stop], back[stop] = best[0], best[1:]
+        for start in range(len(text)):
+            own = score[start]
+            for stop in range(start + 1, len(text) + 1):
+                found = self.beginnings.get(text[start:stop])
+                if found is None:
+                    break  # no piece begins like this
+                if found and (stop not in score or own + found[0] > score[stop]):
+                    score[stop], back[stop] = own + found[0], (start, found[1])
+            stop = start + 1
+            if text[start] not in self.pieces and (stop not in score or own + self.unknown > score[stop]):
+                score[stop], back[stop] = own + self.unknown, (start, None)
             if stop - done >= 4 * self.longest:
                 agreed = self._agreed(back, range(stop - self.longest + 1, stop + 1), done)
                 if agreed > done:
@@ -109,7 +112,7 @@ class PieceVocabulary:
 @lru_cache(maxsize=2)
 def loaded(path: str) -> tuple[PieceVocabulary, WordCache]:
     known = PieceVocabulary(path)
-    return known, WordCache(lambda words: [known.encode_word(word) for word in words], 100_000)
+    return known, WordCache(lambda words: [known.encode_word(word) for word in words], 250_000)
 
 
 def encode(documents: DataFrame, path: str | None = None) -> DataFrame:

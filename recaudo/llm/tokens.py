@@ -20,8 +20,6 @@ from recaudo.llm.words import WordCache, encode_texts, text_chunks
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 WORD_END = "</w>"
-#: Texts whose distinct words are encoded together, in bytes.
-CHUNK_BYTES = 16 << 20
 
 
 class WordTokenizer:
@@ -38,7 +36,7 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
-        self.plain = WordCache(self.encode_plain, 350_000)
+        self.plain = WordCache(self.encode_plain, 200_000)
         self.tails: dict[str, bytes] = {}
 
     def encode_one(self, text: str) -> bytes:
@@ -57,13 +55,21 @@ class WordTokenizer:
             found += [data[a:b] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
         return found
 
-    def encode(self, words: list[str]) -> list[bytes]:
+    def encode(self, words: pa.Array) -> pa.Array:
         """The ids of each word as little-endian unsigned 32-bit integers."""
-        stems = [word.rstrip(string.punctuation) for word in words]
-        plain = list({stem for stem in stems if stem.isalpha()})
+        stems = pc.utf8_rtrim(words, string.punctuation)
+        numbered = stems.dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        plain = [stem for stem in distinct if stem.isalpha()]
         known = dict(zip(plain, self.plain.encoded(plain), strict=True))
-        return [known[stem] + self.tail(word[len(stem):]) if stem in known else self.encode_one(word)
-                for word, stem in zip(words, stems, strict=True)]
+        ids = pa.array(map(known.get, distinct), pa.large_binary()).take(numbered.indices)
+        ends = np.full(len(words), b"", object)
+        sizes = pc.utf8_length(stems).to_numpy()
+        tailed = np.flatnonzero(sizes < pc.utf8_length(words).to_numpy())
+        ends[tailed] = [self.tail(word[size:]) for word, size in zip(words.take(pa.array(tailed)).to_pylist(), sizes[tailed].tolist())]
+        other = np.flatnonzero(pc.is_null(ids).to_numpy(zero_copy_only=False))
+        ends[other] = [self.encode_one(word) for word in words.take(pa.array(other)).to_pylist()]
+        return pc.binary_join_element_wise(ids.fill_null(b""), pa.array(ends, pa.large_binary()), pa.scalar(b"", pa.large_binary()))
 
     def tail(self, text: str) -> bytes:
         if len(text) > 8:
@@ -74,15 +80,15 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_cache(path: str) -> WordCache:
-    return WordCache(WordTokenizer(path).encode, 250_000)
+def word_tokenizer(path: str) -> WordTokenizer:
+    return WordTokenizer(path)
 
 
 def encoded(texts: pa.Array, tokenizer: str | None) -> Iterator[tuple[int, memoryview]]:
     """(row number, ids) of each text; ``tokenizer`` is the vocabulary's file, else the one in TOKENIZER_DIR."""
-    cache = word_cache(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    for start, chunk in text_chunks(texts, CHUNK_BYTES):
-        yield from enumerate(encode_texts(pc.ascii_split_whitespace(chunk), cache), start)
+    known = word_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    for start, chunk in text_chunks(texts):
+        yield from enumerate(encode_texts(pc.ascii_split_whitespace(chunk), known.encode), start)
 
 
 def token_pieces(documents: DataFrame, size: int, tokenizer: str | None = None, end_id: int = END_ID) -> DataFrame:

@@ -28,6 +28,9 @@ class WordCache:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def __call__(self, words: pa.Array) -> pa.Array:
+        return pa.array(self.encoded(words.to_pylist()), pa.large_binary())
+
     def encoded(self, words: list[str]) -> list[bytes]:
         found = [self.recent.get(word) or self.older.get(word) for word in words]
         missing = [i for i, value in enumerate(found) if value is None]
@@ -51,11 +54,10 @@ def text_chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int,
         start = stop
 
 
-def encode_texts(pieces: pa.ListArray, cache: WordCache) -> list[memoryview]:
+def encode_texts(pieces: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> list[memoryview]:
     """For each list of words, the encoded words joined in order; a null list gives no bytes."""
     numbered = pieces.flatten().dictionary_encode()
-    encoded = pa.array(cache.encoded(numbered.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-    joined = encoded.take(numbered.indices)
+    joined = encode(numbered.dictionary).take(numbered.indices)
     if not len(joined):
         return [memoryview(b"")] * len(pieces)
     ends = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset:joined.offset + len(joined) + 1]
