@@ -26,7 +26,7 @@ from recaudo.llm.words import WordCache, encode_texts, text_chunks
 
 
 class PieceVocabulary:
-    """Scores and ids of a vocabulary file's pieces, and the bytes that each id stands for."""
+    """Scores and ids of a vocabulary file's pieces."""
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -42,9 +42,6 @@ class PieceVocabulary:
         self.longest = max(map(len, self.pieces))
         self.beginnings = {name[:stop]: () for name in self.pieces for stop in range(1, len(name))} | self.pieces
         self.unknown = -math.log(len(ranked)) - 10
-        text = {i: bytes([byte]) for byte, i in self.bytes.items()}
-        self.text = pa.array([b"" if i in special else text.get(i, names[i].replace(WORD_START, " ").encode())
-                              for i in range(size)], pa.large_binary())
 
     def encode(self, text: str) -> list[int]:
         """The ids of the best cut of ``text``, in which spaces are already written as word starts.
@@ -112,7 +109,21 @@ class PieceVocabulary:
 @lru_cache(maxsize=2)
 def loaded(path: str) -> tuple[PieceVocabulary, WordCache]:
     known = PieceVocabulary(path)
-    return known, WordCache(lambda words: [known.encode_word(word) for word in words], 250_000)
+    return known, WordCache(lambda words: [known.encode_word(word) for word in words], 100_000)
+
+
+@lru_cache(maxsize=2)
+def piece_bytes(path: str) -> pa.Array:
+    """The bytes that each id stands for; decoding needs nothing else of the vocabulary."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+
+    def own(i: int) -> bytes:
+        if model.is_control(i) or model.is_unknown(i):
+            return b""
+        name = model.id_to_piece(i)
+        return bytes([int(name[1:-1], 16)]) if model.is_byte(i) else name.replace(WORD_START, " ").encode()
+
+    return pa.array(map(own, range(model.get_piece_size())), pa.large_binary())
 
 
 def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
@@ -138,10 +149,10 @@ def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """Add ``text`` to rows with ``doc_id`` and ``ids``; null ids give a null text."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, _ = loaded(vocabulary(path))
+        known = piece_bytes(vocabulary(path))
         for batch in batches:
             column = batch.column(1)
-            joined = known.text.take(column.flatten())
+            joined = known.take(column.flatten())
             sizes = np.concatenate(([0], np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False))))
             counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
             bounds = sizes[np.concatenate(([0], np.cumsum(counts)))].astype(np.int64).tolist()
