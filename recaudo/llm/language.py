@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from recaudo.llm.storage import stored
-from recaudo.llm.words import WordCache, encode_texts, text_chunks
+from recaudo.llm.words import WordCache, encode_texts, map_texts, text_chunks
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
@@ -239,7 +239,7 @@ def _predicted(rows: DataFrame, model: Model, path: str | None) -> DataFrame:
                                                   pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
 
     schema = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return rows.mapInArrow(scored, schema)
+    return map_texts(rows, scored, schema)
 
 
 def held_out() -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recaudo.llm.language import WORD_START, vocabulary
-from recaudo.llm.words import WordCache, encode_texts, text_chunks
+from recaudo.llm.words import WordCache, encode_texts, map_texts, text_chunks
 
 
 class PieceVocabulary:
@@ -143,7 +143,7 @@ def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
                 found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids, mask=pc.is_null(chunk))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(chunk)), found], ["doc_id", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids array<int>")
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), encoded, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -162,4 +162,4 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), column, pa.array(texts, pa.binary()).cast(pa.string())],
                                              ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, text string")
+    return map_texts(encoded.select("doc_id", "ids"), decoded, "doc_id long, ids array<int>, text string")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recaudo.llm.tokens import encoded
+from recaudo.llm.words import map_texts
 
 BLOCK = 512
 #: Ids in a word and bits for each, by selector from 1 on.
@@ -143,8 +144,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = N
 
     ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions(
         "doc_id")
-    ordered.select(F.monotonically_increasing_id().alias("position"), "doc_id", "text").mapInArrow(
-        packed, SCHEMA).write.parquet(path)
+    map_texts(ordered.select(F.monotonically_increasing_id().alias("position"), "doc_id", "text"), packed, SCHEMA).write.parquet(
+        path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -166,8 +167,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [*batch.columns[:3], pa.array([ids[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
                     ["position", "doc_id", "n_tokens", "ids"])
 
-    return spark.read.schema(SCHEMA).parquet(path).mapInArrow(
-        unpacked, "position long, doc_id long, n_tokens int, ids binary")
+    return map_texts(
+        spark.read.schema(SCHEMA).parquet(path), unpacked, "position long, doc_id long, n_tokens int, ids binary")
 
 
 def read_starts(spark: SparkSession, path: str) -> DataFrame:

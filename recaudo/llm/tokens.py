@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from recaudo.llm.words import WordCache, encode_texts, text_chunks
+from recaudo.llm.words import WordCache, encode_texts, map_texts, text_chunks
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
@@ -37,7 +37,6 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
         self.plain = WordCache(self.encode_plain, 200_000)
-        self.tails: dict[str, bytes] = {}
 
     def encode_one(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -59,24 +58,28 @@ class WordTokenizer:
         """The ids of each word as little-endian unsigned 32-bit integers."""
         stems = pc.utf8_rtrim(words, string.punctuation)
         numbered = stems.dictionary_encode()
-        distinct = numbered.dictionary.to_pylist()
-        plain = [stem for stem in distinct if stem.isalpha()]
-        known = dict(zip(plain, self.plain.encoded(plain), strict=True))
-        ids = pa.array(map(known.get, distinct), pa.large_binary()).take(numbered.indices)
-        ends = np.full(len(words), b"", object)
-        sizes = pc.utf8_length(stems).to_numpy()
-        tailed = np.flatnonzero(sizes < pc.utf8_length(words).to_numpy())
-        ends[tailed] = [self.tail(word[size:]) for word, size in zip(words.take(pa.array(tailed)).to_pylist(), sizes[tailed].tolist())]
-        other = np.flatnonzero(pc.is_null(ids).to_numpy(zero_copy_only=False))
-        ends[other] = [self.encode_one(word) for word in words.take(pa.array(other)).to_pylist()]
-        return pc.binary_join_element_wise(ids.fill_null(b""), pa.array(ends, pa.large_binary()), pa.scalar(b"", pa.large_binary()))
-
-    def tail(self, text: str) -> bytes:
-        if len(text) > 8:
-            return self.encode_one(text)
-        if text not in self.tails:
-            self.tails[text] = self.encode_one(text)
-        return self.tails[text]
+        plain = pc.utf8_is_alpha(numbered.dictionary)
+        known = pa.array(self.plain.encoded(numbered.dictionary.filter(plain).to_pylist()), pa.large_binary())
+        is_plain = plain.to_numpy(zero_copy_only=False).astype(bool)
+        ids = known.take(pa.array(np.cumsum(is_plain) - 1, mask=~is_plain).take(numbered.indices))
+
+        behind = pc.subtract(pc.utf8_length(words), pc.utf8_length(stems)).to_numpy()  # letters behind each stem
+        other = pc.is_null(ids).to_numpy(zero_copy_only=False)
+        behind = np.where(other, 0, behind)
+        rows = [np.flatnonzero(other)]
+        ends = [self.encode_distinct(words.take(pa.array(rows[0])))]
+        for size in np.unique(behind[behind > 0]).tolist():
+            rows.append(np.flatnonzero(behind == size))
+            ends.append(self.encode_distinct(pc.utf8_slice_codeunits(words.take(pa.array(rows[-1])), -size)))
+        place, found = np.full(len(words), -1), np.concatenate(rows)
+        place[found] = np.arange(len(found))
+        end = pa.concat_arrays(ends).take(pa.array(place, mask=place < 0))
+        nothing = pa.scalar(b"", pa.large_binary())
+        return pc.binary_join_element_wise(ids.fill_null(nothing), end.fill_null(nothing), nothing)
+
+    def encode_distinct(self, texts: pa.Array) -> pa.Array:
+        numbered = texts.dictionary_encode()
+        return pa.array(map(self.encode_one, numbered.dictionary.to_pylist()), pa.large_binary()).take(numbered.indices)
 
 
 @lru_cache(maxsize=2)
@@ -116,5 +119,5 @@ def token_pieces(documents: DataFrame, size: int, tokenizer: str | None = None,
                 [batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, rest, kinds)],
                 ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return map_texts(
+        documents.select(F.col("doc_id").cast("long"), "text"), pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")

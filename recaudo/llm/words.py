@@ -7,13 +7,17 @@ the distinct ones, and the results are spread back over the texts by number.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 8 << 20
+ROWS_AT_ONCE = 2000
 
 
 class WordCache:
@@ -43,6 +47,28 @@ class WordCache:
         return found
 
 
+def map_texts(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str | StructType) -> DataFrame:
+    """``rows.mapInArrow(run, schema)`` for rows that hold whole texts, in bounded memory.
+
+    Batches are counted in rows, which suits numbers and not texts, so the session's batches are set to at most
+    ``ROWS_AT_ONCE``. Spark keeps Python workers for later tasks; each hands its freed memory back to the system
+    when a task ends, else an idle one would hold what its largest batch took.
+    """
+    conf, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= ROWS_AT_ONCE:
+        conf.set(name, ROWS_AT_ONCE)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+        if trim:
+            trim(0)
+
+    return rows.mapInArrow(task, schema)
+
+
 def text_chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of ``texts`` of about ``most`` bytes each (one longer text makes a slice of its own)."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
