@@ -386,7 +386,7 @@ def template_funnel_job(spark: SparkSession, root: str, days: int = 15) -> DataF
 
 # ----------------------------------------------------------------------------- KPIs
 
-def _debtor_days(detail: DataFrame, intents: DataFrame) -> DataFrame:
+def debtor_days(detail: DataFrame, intents: DataFrame) -> DataFrame:
     """One row per debtor and day with the flags the KPIs count.
 
     The latest intent date per id is a one-row-per-id aggregate (partially
@@ -430,7 +430,7 @@ def daily_kpis(detail: DataFrame, intents: DataFrame) -> DataFrame:
     Distinct counts are reduced to debtor-day flags first, so the day aggregate is a
     plain sum with no ``Expand`` of several distinct counts.
     """
-    dd = _debtor_days(detail, intents)
+    dd = debtor_days(detail, intents)
     return _kpi_frame(dd, F.count("*"), F.sum("later"), F.sum("managed"), F.sum("paid"), "pay", "fee", "pay_managed")
 
 

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from recaudo.plans import bank, calls, coop, feeds
+from recaudo.plans import bank, calls, coop, coop_audits, feeds, periods, queues
 from tests.conftest import _norm, rows_of
 
 CASES = [
@@ -24,6 +24,11 @@ CASES = [
     ("bank current", bank.current_job, bank.CURRENT_SQL),
     ("bank daily kpis", bank.daily_kpis_job, bank.DAILY_KPIS_SQL),
     ("bank bucket transitions", bank.bucket_transitions_job, bank.BUCKET_TRANSITIONS_SQL),
+    ("bank period kpis", periods.period_kpis_job, periods.PERIOD_KPIS_SQL),
+    ("bank recovery vintages", periods.recovery_vintages_job, periods.RECOVERY_VINTAGES_SQL),
+    ("call queue load", queues.queue_load_job, queues.QUEUE_LOAD_SQL),
+    ("coop agreement funnel", coop_audits.agreement_funnel_job, coop_audits.AGREEMENT_FUNNEL_SQL),
+    ("coop contact breaches", coop_audits.contact_breaches_job, coop_audits.CONTACT_BREACHES_SQL),
     ("coop keys", coop.keys_job, coop.KEYS_SQL),
     ("coop intents typed", coop.intents_typed_job, coop.INTENTS_TYPED_SQL),
     ("coop phone check", coop.phone_check_job, coop.PHONE_CHECK_SQL),
