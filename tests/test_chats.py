@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,19 @@ def test_heatmap_counts_each_event_once(spark):
         (1, "Domingo", "Madrugada", 1), (7, "Sábado", "Noche", 1)}
 
 
+def test_daily_clients_are_sketched_per_day_and_never_per_event(spark, capsys):
+    events = _events(spark, [
+        ("a", " 10 ", "1", "2024-01-01 09:00:00"), ("a", "10", "2", "2024-01-01 10:00:00"),
+        ("b", "11", "1", "2024-01-01 10:00:00"), ("b", "12", "1", "2024-01-01 10:00:00"),
+        ("c", "12", "1", "2024-01-01 10:00:00"), ("d", None, "1", "2024-01-01 10:00:00"),
+        (None, "13", "1", "2024-01-01 10:00:00"), ("e", None, "1", "2024-01-02 10:00:00"), ("f", "10", "1", None)])
+    found = coop.active_clients_approx(events)
+    assert {tuple(r) for r in found.collect()} == {(dt.date(2024, 1, 1), 4, 4, "12"), (dt.date(2024, 1, 2), 0, 1, None)}
+    found.explain()
+    keys = re.findall(r"keys?=\[([^\]]*)\], functions=\[[^\n]*approx_count_distinct", capsys.readouterr().out)
+    assert keys and all(re.fullmatch(r"fecha#\d+", key) for key in keys)
+
+
 def test_labels_lose_outer_white_space(spark):
     rows = spark.createDataFrame([("\t a \n b\t",), ("\t",), (None,)], "label string")
     assert [r[0] for r in rows.select(C.tidy_label("label", "upper")).collect()] == ["A B", None, None]
