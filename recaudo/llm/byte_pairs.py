@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recaudo.llm.storage import shared_folder
-from recaudo.llm.words import text_chunks
+from recaudo.llm.words import map_texts, release_memory, text_chunks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's texts were split: contractions, then letters, numbers or signs behind a space, then white space.
@@ -200,8 +200,9 @@ def split_texts(documents: DataFrame, slots: int) -> DataFrame:
         if ids:
             yield rows(part, ids, sizes, places, numbers)
 
-    return documents.select(F.monotonically_increasing_id().alias("at"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        split, "part long, doc_ids array<long>, sizes array<int>, slot int, numbers binary, lengths binary, words binary")
+    texts = documents.select(F.monotonically_increasing_id().alias("at"), F.col("doc_id").cast("long"), "text")
+    return map_texts(
+        texts, split, "part long, doc_ids array<long>, sizes array<int>, slot int, numbers binary, lengths binary, words binary")
 
 
 def encode_words(words: DataFrame, path: str | None = None) -> DataFrame:
@@ -225,14 +226,15 @@ def encode_words(words: DataFrame, path: str | None = None) -> DataFrame:
                     [pa.array([part]), *(pa.array([value], pa.binary()) for value in (numbers, _pack(sizes), _pack(ids)))],
                     ["part", "numbers", "sizes", "ids"])
 
-    return words.select("part", "slot", "numbers", "lengths", "words").repartition("slot").sortWithinPartitions(
-        "slot").mapInArrow(encoded, "part long, numbers binary, sizes binary, ids binary")
+    by_slot = words.select("part", "slot", "numbers", "lengths", "words").repartition("slot").sortWithinPartitions("slot")
+    return map_texts(by_slot, encoded, "part long, numbers binary, sizes binary, ids binary")
 
 
 def _joined(parts: pa.Table, words: pa.Table) -> pa.Table:
     """doc_id and ids of a part's texts, from the numbers of their words and the words' ids."""
     if not len(parts):
         return pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
+    release_memory()  # what the part before took
     numbers, sizes, ids = (np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words.column(name).to_pylist())])
                            for name in ("numbers", "sizes", "ids"))
     known = pa.ListArray.from_arrays(pa.array(_ends(sizes), pa.int32()), pa.array(ids.view(np.int32)))
@@ -283,4 +285,4 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
                          for there, (a, b) in zip(pc.is_valid(batch.column(1)).to_pylist(), pairwise(bounds), strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, decoded binary")
+    return map_texts(encoded.select("doc_id", "ids"), decoded, "doc_id long, ids array<int>, decoded binary")

@@ -47,6 +47,14 @@ class WordCache:
         return found
 
 
+def release_memory() -> None:
+    """Hand memory that this process has freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def map_texts(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str | StructType) -> DataFrame:
     """``rows.mapInArrow(run, schema)`` for rows that hold whole texts, in bounded memory.
@@ -61,10 +69,7 @@ def map_texts(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
-        if trim:
-            trim(0)
+        release_memory()
 
     return rows.mapInArrow(task, schema)
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 import string
+import tempfile
 from collections import Counter
 
 import pyarrow as pa
@@ -148,6 +150,20 @@ def test_byte_pairs_equal_whole_text_encoding_and_decode_exactly(documents, rows
     assert byte_pairs.decode(byte_pairs.encode(documents.where("false"))).collect() == []
 
 
+def test_byte_pair_tasks_hand_back_freed_memory(spark, documents, monkeypatch, tmp_path):
+    """Spark keeps Python workers after a task, so what they still hold is missing to the next step."""
+    folder = str(tmp_path)
+    monkeypatch.setattr("recaudo.llm.words.release_memory", lambda: tempfile.mkstemp(dir=folder), raising=False)
+    parts = byte_pairs.split_texts(documents, 2)
+    parts = spark.createDataFrame(parts.collect(), parts.schema)
+    released = [len(os.listdir(folder))]
+    for step in (byte_pairs.encode_words(parts.where("slot IS NOT NULL")),
+                 byte_pairs.decode(spark.createDataFrame([(1, [5])], "doc_id long, ids array<int>"))):
+        step.collect()
+        released.append(len(os.listdir(folder)))
+    assert 0 < released[0] < released[1] < released[2]
+
+
 def test_words_split_as_the_encoder_splits_them():
     """Every character next to a letter, a number, a sign and white space, and all orders of difficult ones."""
     encode = byte_pairs._encoder(byte_pairs._vocabulary(None)).encode_ordinary
